@@ -22,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # One JSON string token. Possessive quantifiers keep the Java regex engine from
 # recursing over long strings such as base64 images.
@@ -170,8 +171,8 @@ def _payload_id_batch(texts: pd.Series) -> pd.Series:
 # Marked non-deterministic so that the optimizer neither pushes filters below
 # them (which would parse the JSON a second time) nor merges their inputs into
 # later projections; they see NULL for every row the JVM path handles.
-canonical_json_udf = pandas_udf(_canonical_batch, "string").asNondeterministic()
-payload_id_text_udf = pandas_udf(_payload_id_batch, "string").asNondeterministic()
+canonical_json_udf = pandas_udf(_canonical_batch, StringType()).asNondeterministic()
+payload_id_text_udf = pandas_udf(_payload_id_batch, StringType()).asNondeterministic()
 
 
 def compact_whitespace(text: Column) -> Column:
