@@ -1,0 +1,18 @@
+"""Joins with a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables up to this many rows are shipped to every task; larger ones
+# are joined by a shuffle, where adaptive execution splits skewed keys.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, on, how: str = "inner",
+                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``facts`` to ``dimension``, broadcasting it only if it has at most ``max_rows`` rows."""
+    if dimension.limit(max_rows + 1).count() <= max_rows:
+        dimension = F.broadcast(dimension)
+    return facts.join(dimension, on, how)
