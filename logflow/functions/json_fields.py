@@ -50,6 +50,19 @@ def string_member(value: Column, path: str) -> Column:
     return F.when(json_type(found) == "STRING", F.try_variant_get(found, "$", "string"))
 
 
+def payload_id_kind(value: Column) -> Column:
+    """``simple`` when the id's text is read off the variant, ``rare`` when it must be
+    spelled from the message text, ``null`` for a JSON null id, NULL without an id."""
+    found = member(value, PAYLOAD_ID)
+    kind = json_type(found)
+    return F.when(kind.isin(*_SPELLED_AS_WRITTEN), "simple").when(kind == "VOID", "null") \
+        .when(found.isNotNull(), "rare")
+
+
+def simple_payload_id(value: Column) -> Column:
+    return F.try_variant_get(member(value, PAYLOAD_ID), "$", "string")
+
+
 def payload_id(value: Column, message: Column) -> Column:
     """``payload.id`` as text: strings as they are, numbers as written, NULL for null.
 

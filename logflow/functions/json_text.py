@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # One JSON string token. Possessive quantifiers keep the Java regex engine from
 # recursing over long strings such as base64 images.
@@ -168,11 +168,23 @@ def _payload_id_batch(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: member_text(t, ("payload", "id"), decoder), na_action="ignore")
 
 
+def _message_and_id_batch(texts: pd.Series, id_texts: pd.Series) -> pd.DataFrame:
+    decoder = _decoder()
+    return pd.DataFrame({
+        "message": texts.map(lambda t: canonical_json(t, True, decoder), na_action="ignore"),
+        "message_id": id_texts.map(lambda t: member_text(t, ("payload", "id"), decoder),
+                                   na_action="ignore"),
+    })
+
+
 # Marked non-deterministic so that the optimizer neither pushes filters below
 # them (which would parse the JSON a second time) nor merges their inputs into
 # later projections; they see NULL for every row the JVM path handles.
 canonical_json_udf = pandas_udf(_canonical_batch, StringType()).asNondeterministic()
 payload_id_text_udf = pandas_udf(_payload_id_batch, StringType()).asNondeterministic()
+message_and_id_udf = pandas_udf(_message_and_id_batch, StructType([
+    StructField("message", StringType()), StructField("message_id", StringType())
+])).asNondeterministic()
 
 
 def compact_whitespace(text: Column) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions import json_fields as jf
-from logflow.functions.json_text import canonical_text_columns
+from logflow.functions.json_text import (canonical_text_columns, compact_whitespace,
+                                         message_and_id_udf, rewritable_on_jvm)
 
 MARKER = '{"payload":'
 MESSAGE = "message"
@@ -109,18 +110,38 @@ def select_msisdn(messages: DataFrame) -> DataFrame:
 
 def message_fields(lines: DataFrame, line_col: str = "line", on_error: str = "drop",
                    keep: tuple[str, ...] = ()) -> DataFrame:
-    """Normalized messages that carry an id, with id, direction and phone number.
+    """Normalized messages that carry an id, with id, direction, phone number and method.
 
-    This is the common first stage of the log jobs: one parse per line, and only
-    short text columns leave it, so later shuffles move no variant.
+    This is the common first stage of the log jobs. Each candidate is parsed
+    once; the rare rows whose text or id the JVM cannot spell exactly go to one
+    Arrow-batched Python call together. Only short text columns leave this
+    stage, so later shuffles move no variant.
     """
-    df = normalize_messages(slice_embedded_json(lines, line_col), on_error=on_error)
-    df = filter_with_id(df)
+    text = F.col(MESSAGE)
+    sliced = slice_embedded_json(lines, line_col)
+    parsed = sliced.withColumn(MESSAGE_JSON, F.when(_is_object_text(text), jf.parse(text)))
+    if on_error == "fail":
+        parsed = parsed.withColumn(MESSAGE_JSON, F.when(
+            F.col(MESSAGE_JSON).isNull(),
+            F.raise_error(F.concat(F.lit("malformed JSON message: "), F.left(text, F.lit(200))))
+        ).otherwise(F.col(MESSAGE_JSON)))
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
     value = F.col(MESSAGE_JSON)
-    return df.select(*keep, MESSAGE, MESSAGE_ID,
-                     jf.direction(value).alias(DIRECTION),
-                     jf.msisdn(value).alias(MSISDN),
-                     jf.string_member(value, jf.PAYLOAD_METHOD).alias(METHOD))
+    staged = parsed.withColumn("_on_jvm", F.when(value.isNotNull(), rewritable_on_jvm(text))) \
+        .withColumn("_id_kind", F.when(value.isNotNull(), jf.payload_id_kind(value)))
+    on_jvm, kind = F.col("_on_jvm"), F.col("_id_kind")
+    python = message_and_id_udf(F.when(kind.isNotNull() & ~on_jvm, text),
+                                F.when(kind == "rare", text))
+    staged = staged.withColumn("_python", python)
+    return staged.where(kind.isNotNull()).select(
+        *keep,
+        F.when(on_jvm, compact_whitespace(text)).otherwise(F.col("_python.message")).alias(MESSAGE),
+        F.when(kind == "simple", jf.simple_payload_id(value))
+        .when(kind == "rare", F.col("_python.message_id")).alias(MESSAGE_ID),
+        jf.direction(value).alias(DIRECTION),
+        jf.msisdn(value).alias(MSISDN),
+        jf.string_member(value, jf.PAYLOAD_METHOD).alias(METHOD))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
