@@ -31,3 +31,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+LOG_LINES_SCHEMA = ("line_id bigint, host string, log_file string, line_no bigint, "
+                    "received_at timestamp_ntz, line string")
+WEATHER_RECORDS_SCHEMA = "record_id bigint, source_file string, line string"
