@@ -156,3 +156,11 @@ def approx_distinct_message_ids(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_heavy_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``msisdn``: numbers holding a large share of all unique requests."""
     return J.heavy_subscribers(subscriber_report(spark, tables_dir))
+
+
+def subscriber_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``msisdn, cluster, requests``: phone numbers in four groups by request-method mix."""
+    from logflow.operators.clusters import cluster_subscribers
+
+    deduped = J.dedupe_messages(log_lines(spark, tables_dir), extra=(M.MSISDN, M.METHOD))
+    return cluster_subscribers(deduped.where(F.col(M.DIRECTION) == "IN"))
