@@ -25,6 +25,17 @@ def decode_images(messages: DataFrame) -> DataFrame:
         .withColumn(CONTENT, decode_lenient_base64(F.col("_encoded"))).drop("_encoded")
 
 
+def encoded_image(value):
+    """The request's base64 image string, or NULL."""
+    return jf.string_member(value, jf.IMAGE_ENCODED)
+
+
+def decode_encoded(df: DataFrame, encoded_col: str = "encoded") -> DataFrame:
+    """Decode an already extracted image string column into ``content``."""
+    return df.where(F.col(encoded_col).isNotNull()) \
+        .withColumn(CONTENT, decode_lenient_base64(F.col(encoded_col))).drop(encoded_col)
+
+
 def drop_empty_images(images: DataFrame) -> DataFrame:
     """Drop images with no bytes."""
     return images.where(F.length(CONTENT) > 0)

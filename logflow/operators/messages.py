@@ -109,9 +109,11 @@ def select_msisdn(messages: DataFrame) -> DataFrame:
 
 
 def message_fields(lines: DataFrame, line_col: str = "line", on_error: str = "drop",
-                   keep: tuple[str, ...] = ()) -> DataFrame:
+                   keep: tuple[str, ...] = (), extra: dict | None = None) -> DataFrame:
     """Normalized messages that carry an id, with id, direction, phone number and method.
 
+    ``keep`` names input columns to carry along; ``extra`` maps further output
+    names to functions of the message variant (for example the image string).
     This is the common first stage of the log jobs. Each candidate is parsed
     once; the rare rows whose text or id the JVM cannot spell exactly go to one
     Arrow-batched Python call together. Only short text columns leave this
@@ -141,7 +143,8 @@ def message_fields(lines: DataFrame, line_col: str = "line", on_error: str = "dr
         .when(kind == "rare", F.col("_python.message_id")).alias(MESSAGE_ID),
         jf.direction(value).alias(DIRECTION),
         jf.msisdn(value).alias(MSISDN),
-        jf.string_member(value, jf.PAYLOAD_METHOD).alias(METHOD))
+        jf.string_member(value, jf.PAYLOAD_METHOD).alias(METHOD),
+        *[make(value).alias(name) for name, make in (extra or {}).items()])
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

@@ -31,9 +31,8 @@ def normalize_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.normalize_messages(sliced).select("line_id", M.MESSAGE)
 
 
-def _with_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sliced = M.slice_embedded_json(log_lines(spark, tables_dir))
-    return M.filter_with_id(M.normalize_messages(sliced))
+def _with_id(spark: SparkSession, tables_dir: str, extra: dict | None = None) -> DataFrame:
+    return M.message_fields(log_lines(spark, tables_dir), keep=("line_id",), extra=extra)
 
 
 def filter_with_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,26 +42,29 @@ def filter_with_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classify_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line_id, message_id, direction`` (IN or OUT) for messages with an id."""
-    return M.classify_direction(_with_id(spark, tables_dir)) \
+    return _with_id(spark, tables_dir).where(F.col(M.DIRECTION).isNotNull()) \
         .select("line_id", M.MESSAGE_ID, M.DIRECTION)
 
 
 def select_msisdn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line_id, message_id, msisdn`` for requests carrying a phone number."""
-    sliced = M.slice_embedded_json(log_lines(spark, tables_dir))
-    return M.select_msisdn(M.normalize_messages(sliced)) \
-        .select("line_id", M.MESSAGE_ID, M.MSISDN)
+    requests = _with_id(spark, tables_dir).where(F.col(M.DIRECTION) == "IN")
+    return requests.where(F.col(M.MSISDN).isNotNull()).select("line_id", M.MESSAGE_ID, M.MSISDN)
+
+
+def _images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fields = _with_id(spark, tables_dir, extra={"encoded": I.encoded_image})
+    return I.decode_encoded(fields.select("line_id", M.MESSAGE_ID, "encoded"))
 
 
 def decode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line_id, message_id, content``: decoded image bytes, possibly empty."""
-    return I.decode_images(_with_id(spark, tables_dir)) \
-        .select("line_id", M.MESSAGE_ID, I.CONTENT)
+    return _images(spark, tables_dir).select("line_id", M.MESSAGE_ID, I.CONTENT)
 
 
 def decode_nonempty_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line_id, message_id, n_bytes, sha256`` of images with at least one byte."""
-    images = I.drop_empty_images(I.decode_images(_with_id(spark, tables_dir)))
+    images = I.drop_empty_images(_images(spark, tables_dir))
     return I.with_digest(images).select("line_id", M.MESSAGE_ID, "n_bytes", "sha256")
 
 

@@ -105,3 +105,31 @@ def unanswered(rows):
     for d, mid in dedupe(rows):
         seen[mid].add(d)
     return {mid for mid, ds in seen.items() if "IN" in ds and "OUT" not in ds}
+
+
+_ALPHABET = {c: i for i, c in enumerate(
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")}
+_ALPHABET["-"], _ALPHABET["_"] = 62, 63
+
+
+def lenient_base64(text: str) -> bytes:
+    """Decode six bits per known symbol, skipping others, stopping at '='."""
+    bits, count, out = 0, 0, bytearray()
+    for ch in text:
+        if ch == "=":
+            break
+        if ch not in _ALPHABET:
+            continue
+        bits = (bits << 6) | _ALPHABET[ch]
+        count += 6
+        if count >= 8:
+            count -= 8
+            out.append((bits >> count) & 0xFF)
+    return bytes(out)
+
+
+def image(obj):
+    params = payload(obj).get("params")
+    img = params.get("image") if isinstance(params, dict) else None
+    encoded = img.get("encoded") if isinstance(img, dict) else None
+    return encoded if isinstance(encoded, str) else None

@@ -89,3 +89,65 @@ def test_approximate_counts(spark, tables):
     ids = {mid for _, _, mid, _ in bf.with_id(rows) if mid is not None}
     est = logs.approx_distinct_message_ids(spark, tables).collect()[0].ids
     assert abs(est - len(ids)) <= 0.05 * len(ids)
+
+
+def test_per_line_reports(spark, tables):
+    rows = _lines(spark, tables)
+    fields = list(bf.with_id(rows))
+    got = Counter(tuple(r) for r in logs.filter_with_id(spark, tables).collect())
+    assert got == Counter((i, t, mid) for i, t, mid, _ in fields)
+    got = Counter(tuple(r) for r in logs.classify_direction(spark, tables).collect())
+    assert got == Counter((i, mid, bf.direction(o)) for i, _, mid, o in fields
+                          if bf.direction(o) is not None)
+    got = Counter(tuple(r) for r in logs.select_msisdn(spark, tables).collect())
+    assert got == Counter((i, mid, bf.msisdn(o)) for i, _, mid, o in fields
+                          if bf.direction(o) == "IN" and bf.msisdn(o) is not None)
+
+
+def test_decoded_images(spark, tables):
+    fields = list(bf.with_id(_lines(spark, tables)))
+    expected = Counter((i, mid, bf.lenient_base64(bf.image(o))) for i, _, mid, o in fields
+                       if bf.image(o) is not None)
+    got = Counter((r.line_id, r.message_id, bytes(r.content))
+                  for r in logs.decode_images(spark, tables).collect())
+    assert got == expected
+
+
+def test_counts_without_dedup(spark, tables):
+    rows = _lines(spark, tables)
+    extracted = bf.extract(rows)
+    expected = Counter(bf.msisdn(o) for mid, o in extracted.values()
+                       if bf.direction(o) == "IN" and bf.msisdn(o) is not None)
+    got = {r.msisdn: r.n for r in logs.count_msisdn_requests(spark, tables).collect()}
+    assert got == dict(expected)
+    copies = Counter(mid for mid, o in extracted.values() if bf.direction(o) == "IN")
+    got = {r.message_id: r.copies for r in logs.retried_requests(spark, tables).collect()}
+    assert got == {k: v for k, v in copies.items() if v >= 2}
+    got = Counter(tuple(r) for r in logs.undirected_messages(spark, tables).collect())
+    assert got == Counter((mid, t) for t, (mid, o) in extracted.items() if bf.direction(o) is None)
+
+
+def test_unparseable_and_daily(spark, tables):
+    import datetime
+    import re
+
+    rows = _lines(spark, tables)
+    marked = [c for c in (bf.candidate(l) for _, l in rows) if c is not None]
+    from logflow.functions.json_text import canonical_json
+    got = logs.count_unparseable_lines(spark, tables).collect()[0]
+    assert (got.marked, got.malformed) == (len(marked),
+                                           sum(canonical_json(c) is None for c in marked))
+    stamp = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}")
+    line_of = dict(rows)
+    days = {}
+    for i, _, mid, o in bf.with_id(rows):
+        line = line_of[i]
+        if bf.direction(o) != "IN" or not stamp.match(line):
+            continue
+        day = datetime.date.fromisoformat(line[:10])
+        lines_n, calls = days.setdefault(day, [0, set()])
+        days[day][0] += 1
+        if mid is not None:
+            calls.add(mid)
+    got = {r.day: (r.lines, r.calls) for r in logs.daily_request_counts(spark, tables).collect()}
+    assert got == {d: (n, len(c)) for d, (n, c) in days.items()}
