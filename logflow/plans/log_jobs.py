@@ -46,7 +46,8 @@ def subscriber_report(lines: DataFrame) -> DataFrame:
 
 def count_message_ids(lines: DataFrame) -> DataFrame:
     """Distinct messages per call id; requests, responses and errors together."""
-    return M.count_message_ids(extracted_with_fields(lines))
+    messages = M.message_fields(lines).select(M.MESSAGE, M.MESSAGE_ID).distinct()
+    return M.count_message_ids(messages)
 
 
 def count_deduped_message_ids(lines: DataFrame) -> DataFrame:
