@@ -30,3 +30,17 @@ def with_positions(df: DataFrame, order: list, pos_col: str = "pos") -> DataFram
     return ranked.join(F.broadcast(offsets.select("_part", "_offset")), "_part") \
         .withColumn(pos_col, (F.col("_offset") + local + 1).cast("bigint")) \
         .drop("_part", "_row", "_offset")
+
+
+def sort_by_key(df: DataFrame, keys: list, single_file: bool = False) -> DataFrame:
+    """Order rows by ``keys`` in ascending UTF-8 byte order (NULL first).
+
+    The default is a global sort across range partitions, so a large result
+    stays spread over the cluster and part files concatenate in order. With
+    ``single_file`` all rows go to one sorted partition, for small results
+    that must be written as one file.
+    """
+    columns = [F.col(k).asc_nulls_first() if isinstance(k, str) else k for k in keys]
+    if single_file:
+        return df.repartition(1).sortWithinPartitions(*columns)
+    return df.orderBy(*columns)

@@ -38,3 +38,13 @@ def test_text_round_trips(spark, data_dir):
     counts = logs.count_message_ids(spark, folder).collect()
     expected = Counter(f"{'null' if r.message_id is None else r.message_id}\t{r.n}" for r in counts)
     assert lines == expected
+
+
+def test_binary_reports_match_sql(spark, data_dir):
+    from logflow.queries import exports_sql
+    from tests.oracle import as_multiset, run_sql
+
+    folder = f"{data_dir}/sf0.01"
+    for name in ("WRITE_BINARY_FILES", "WRITE_BINARY_COMPRESSED", "WRITE_BINARY_PARTS"):
+        got = as_multiset(getattr(exports, name.lower())(spark, folder).collect())
+        assert got == as_multiset(run_sql(folder, getattr(exports_sql, name))), name
