@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +22,12 @@ def path_profile(messages: DataFrame, key: str) -> DataFrame:
 
     Each level explodes the objects of the level above with ``variant_explode``;
     only objects are entered, so a path occurs at most once per message and a
-    plain count gives the number of messages. Levels stop when no objects remain.
+    plain count gives the number of messages. Each level is stored as a table in
+    the shared work folder, so the next level and the final count read it
+    instead of re-exploding from the messages. Levels stop when no objects remain.
     """
+    from logflow.session import fresh_work_dir
+
     spark = messages.sparkSession
     frontier = messages.select(key, F.lit("$").alias("parent_path"),
                                F.col(MESSAGE_JSON).alias("parent")) \
@@ -34,8 +37,9 @@ def path_profile(messages: DataFrame, key: str) -> DataFrame:
         members = frontier.lateralJoin(spark.tvf.variant_explode(F.col("parent").outer())) \
             .select(key, F.concat(F.col("parent_path"), F.lit("."), F.col("key")).alias("path"),
                     "value")
-        members = members.withColumn("json_type", _json_type(F.col("value"))) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        level_dir = fresh_work_dir(spark, "path-profile-level")
+        members.withColumn("json_type", _json_type(F.col("value"))).write.parquet(level_dir)
+        members = spark.read.parquet(level_dir)
         levels.append(members.select("path", "json_type"))
         frontier = members.where(F.col("json_type") == "object") \
             .select(key, F.col("path").alias("parent_path"), F.col("value").alias("parent"))

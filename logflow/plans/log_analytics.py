@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.operators import images as I
 from logflow.operators import messages as M
+from logflow.session import fresh_work_dir
 from logflow.sinks.binary import read_binary_files, write_binary_files
 from logflow.sinks.text import write_key_values, write_messages
 
@@ -25,33 +25,47 @@ def image_files(deduped: DataFrame) -> DataFrame:
     return images.select(M.MESSAGE_ID, name.alias("name"), I.CONTENT)
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared work folder and read it back.
+
+    Later steps then read the table instead of recomputing the plan, and a lost
+    executor costs a re-read rather than a re-run of the log pipeline.
+    """
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def export_images(deduped: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write one JPEG file per image under ``path/images``; return what was written.
 
-    Returns ``message_id, name, n_bytes, sha256``, the digests taken from the
-    files as read back.
+    ``deduped`` should be a stored table, since it is read twice: once to write
+    the files and once for the name-to-id mapping. Returns ``message_id, name,
+    n_bytes, sha256``, the digests taken from the files as read back.
     """
     spark = deduped.sparkSession
-    files = image_files(deduped).persist(StorageLevel.MEMORY_AND_DISK)
+    files = image_files(deduped)
     write_binary_files(files, path, subdir="images", mode=mode)
     written = I.with_digest(read_binary_files(spark, f"{path}/images"))
-    return written.join(files.select(M.MESSAGE_ID, "name"), "name") \
-        .select(M.MESSAGE_ID, "name", "n_bytes", "sha256")
+    names = deduped.select(M.MESSAGE_ID, F.concat(F.lit("image-"), F.sha2(F.col(M.MESSAGE), 256),
+                                                  F.lit(".jpg")).alias("name"))
+    return written.join(names, "name").select(M.MESSAGE_ID, "name", "n_bytes", "sha256")
 
 
 def run_log_analytics(lines: DataFrame, out_dir: str, overwrite: bool = False) -> DataFrame:
     """Write the five outputs under ``out_dir`` and return ``output, rows`` per output.
 
-    The log is read and parsed once: the normalized messages with their fields
-    are persisted and every output is derived from them. ``overwrite`` replaces
-    earlier text outputs; image files of the same names are replaced.
+    The log is read and parsed once: the distinct messages with their fields
+    are stored as a table in the shared work folder, the deduplicated messages
+    as a second one, and every output is derived from those. ``overwrite``
+    replaces earlier text outputs; image files of the same names are replaced.
     """
     spark = lines.sparkSession
     mode = "overwrite" if overwrite else "errorifexists"
-    fields = M.message_fields(lines).select(M.MESSAGE, M.MESSAGE_ID, M.DIRECTION) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    extracted = fields.distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    deduped = M.dedupe_messages(extracted).persist(StorageLevel.MEMORY_AND_DISK)
+    fields = M.message_fields(lines).select(M.MESSAGE, M.MESSAGE_ID, M.DIRECTION)
+    extracted = stage(fields.distinct(), "log-run-messages")
+    deduped = stage(M.dedupe_messages(extracted), "log-run-deduped")
     counts = {}
     write_messages(extracted, f"{out_dir}/json", mode)
     counts["json"] = extracted.count()
@@ -66,7 +80,5 @@ def run_log_analytics(lines: DataFrame, out_dir: str, overwrite: bool = False) -
     images = export_images(deduped, f"{out_dir}/json-decoded",
                            mode="overwrite" if overwrite else "errorifexists")
     counts["json-decoded"] = images.count()
-    for frame in (deduped, extracted, fields):
-        frame.unpersist()
     return spark.createDataFrame([(name, counts[name]) for name in OUTPUTS],
                                  "output string, rows bigint")

@@ -68,7 +68,8 @@ def write_binary_compressed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``message_id, name, n_bytes, sha256`` of one JPEG file per deduplicated image."""
     out = fresh_work_dir(spark, "images")
-    return LA.export_images(J.dedupe_messages(log_lines(spark, tables_dir)), out)
+    deduped = LA.stage(J.dedupe_messages(log_lines(spark, tables_dir)), "deduped-messages")
+    return LA.export_images(deduped, out)
 
 
 def distinct_images(spark: SparkSession, tables_dir: str) -> DataFrame:
