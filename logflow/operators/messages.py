@@ -74,7 +74,7 @@ def normalize_messages(messages: DataFrame, on_error: str = "drop",
     source = "_source_text"
     staged = parsed.withColumn(source, text)
     return canonical_text_columns(staged, source, MESSAGE_JSON, MESSAGE) \
-        .where(F.col(MESSAGE_JSON).isNotNull()).drop(source)
+        .where(F.col(MESSAGE_JSON).isNotNull() & F.col(MESSAGE).isNotNull()).drop(source)
 
 
 def filter_with_id(messages: DataFrame) -> DataFrame:
@@ -144,7 +144,8 @@ def message_fields(lines: DataFrame, line_col: str = "line", on_error: str = "dr
         jf.direction(value).alias(DIRECTION),
         jf.msisdn(value).alias(MSISDN),
         jf.string_member(value, jf.PAYLOAD_METHOD).alias(METHOD),
-        *[make(value).alias(name) for name, make in (extra or {}).items()])
+        *[make(value).alias(name) for name, make in (extra or {}).items()]) \
+        .where(F.col(MESSAGE).isNotNull())
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

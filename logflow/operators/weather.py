@@ -90,13 +90,19 @@ def max_temperature_by_country(readings: DataFrame, stations: DataFrame) -> Data
 
 def reading_anomalies(readings: DataFrame, min_readings: int = 30,
                       threshold: float = 4.0) -> DataFrame:
-    """Readings more than ``threshold`` standard deviations from their (station, month) mean."""
+    """Readings more than ``threshold`` standard deviations from their (station, month) mean.
+
+    The statistics have at most stations x 12 rows. They are computed in the
+    same plan, so adaptive execution measures them at run time and broadcasts
+    them when small, keeping a shuffle join (with skew splitting for a station
+    that holds a large share of the records) when not.
+    """
     stats = readings.groupBy("station", "month").agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg("temperature").alias("_mean"),
         F.stddev_pop("temperature").alias("_sd"),
     ).where((F.col("_n") >= min_readings) & (F.col("_sd") > 0))
-    joined = join_dimension(readings, stats, ["station", "month"])
+    joined = readings.join(stats, ["station", "month"])
     z = (F.col("temperature") - F.col("_mean")) / F.col("_sd")
     return joined.withColumn("z", z).where(F.abs(F.col("temperature") - F.col("_mean"))
                                            > F.lit(threshold) * F.col("_sd")) \

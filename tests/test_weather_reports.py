@@ -76,3 +76,19 @@ def test_golden_yearly_maxima(spark):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "record_id long, line string")
     report = W.max_temperature(W.valid_readings(read_weather(df, keep=("record_id",)))).orderBy("year")
     assert [f"{r.year}\t{r.max_temperature}" for r in report.collect()] == ["1949\t111", "1950\t22"]
+
+
+def test_quantiles_within_rank_tolerance(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    temps = {}
+    for year, t in run_sql(folder, f"SELECT year, temperature FROM ({weather_sql._VALID})"):
+        temps.setdefault(year, []).append(t)
+    rows = weather.approx_temperature_quantiles(spark, folder).collect()
+    assert {r.year for r in rows} == set(temps)
+    for r in rows:
+        values = sorted(temps[r.year])
+        n = len(values)
+        assert r.readings == n
+        for q, got in ((0.5, r.p50), (0.95, r.p95)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert any(abs(rank - q * n) <= 0.01 * n + 1 for rank in ranks), (r.year, q)
