@@ -61,9 +61,6 @@ class _BinaryWriter(DataSourceArrowWriter):
         self.subdir = options.get("subdir", "")
         self.job = options["job"]
 
-    def _target_dir(self) -> str:
-        return f"{self.root}/{self.subdir}" if self.subdir else self.root
-
     def _open(self, filesystem, path: str):
         import pyarrow as pa
 
