@@ -61,9 +61,8 @@ def batch_keys(batches_dir: str) -> list[str]:
 
 
 def read_batch(spark: SparkSession, batches_dir: str, key: str) -> DataFrame:
-    from logflow.tables import spread
-
-    return spread(spark.read.parquet(f"{batches_dir}/batch={key}"))
+    """One batch as delivered; its files already split the work."""
+    return spark.read.parquet(f"{batches_dir}/batch={key}")
 
 
 def _store_partition(df: DataFrame, table: str, batch: str) -> None:
