@@ -10,11 +10,15 @@ from pyspark.sql import SparkSession
 
 # Settings a production session should carry. Adaptive execution coalesces the
 # many small shuffle partitions a 100 TB log produces and splits skewed ones;
-# RocksDB keeps large streaming state (distinct messages, dedup groups) off heap.
+# 256 MB splits and shuffle targets keep a task's text and sort buffers well
+# inside executor memory; RocksDB keeps large streaming state (distinct
+# messages, dedup groups) off heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
@@ -33,6 +37,15 @@ def build_session(app_name: str = "logflow", master: str | None = None,
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for an input of ``input_bytes``.
+
+    Adaptive execution merges partitions that come out small, so erring high
+    is cheap; 100 TB of logs gives about 400,000.
+    """
+    return max(200, -(-input_bytes // target_bytes))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
