@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,21 +65,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/logflow-work/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be opened directly."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    if is_local(path):
-        os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)

@@ -30,7 +30,9 @@ def write_single_ordered_file(lines: DataFrame, order: list, path: str, text_col
 
     Meant for small results such as yearly maxima: all rows pass through one task.
     """
-    lines.repartition(1).sortWithinPartitions(*order).select(text_col).write.mode(mode).text(path)
+    from logflow.operators.ordering import sort_by_key
+
+    sort_by_key(lines, order, single_file=True).select(text_col).write.mode(mode).text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

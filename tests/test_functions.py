@@ -93,3 +93,16 @@ def test_strict_extraction_stops(spark):
         extract_messages(df, on_error="fail").collect()
     clean = spark.createDataFrame([(LINES[0],)], "line string")
     assert extract_messages(clean, on_error="fail").count() == 1
+
+
+def test_frame_operators_agree_with_field_stage(spark):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(LINES)], "line_id long, line string")
+    normalized = M.normalize_messages(M.slice_embedded_json(df))
+    with_id = M.filter_with_id(normalized)
+    fields = {r.line_id: r for r in M.message_fields(df, keep=("line_id",)).collect()}
+    assert {r.line_id: (r.message, r.message_id) for r in with_id.collect()} == \
+        {i: (r.message, r.message_id) for i, r in fields.items()}
+    assert {r.line_id: r.direction for r in M.classify_direction(with_id).collect()} == \
+        {i: r.direction for i, r in fields.items() if r.direction}
+    assert {r.line_id: r.msisdn for r in M.select_msisdn(normalized).collect()} == \
+        {i: r.msisdn for i, r in fields.items() if r.direction == "IN" and r.msisdn}
