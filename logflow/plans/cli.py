@@ -24,8 +24,9 @@ from logflow.operators import weather as W
 from logflow.plans import log_jobs as J
 from logflow.plans.log_analytics import run_log_analytics
 from logflow.session import build_session
-from logflow.sinks.text import (key_value_lines, read_lines, write_key_values,
-                                write_messages, write_single_ordered_file)
+from logflow.sinks.text import (key_value_lines, write_key_values, write_messages,
+                                write_single_ordered_file)
+from logflow.sources.text import read_lines
 from logflow.sources.weather import read_weather_text
 
 

@@ -13,6 +13,7 @@ from logflow.queries.logs import log_lines
 from logflow.session import fresh_work_dir
 from logflow.sinks import binary as B
 from logflow.sinks import text as T
+from logflow.sources.text import read_lines
 from logflow.tables import BINARY_BLOBS, load_table, spread
 
 
@@ -20,14 +21,14 @@ def write_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``message``: extracted messages saved as JSON lines and read back."""
     out = fresh_work_dir(spark, "messages")
     T.write_messages(J.extract_messages(log_lines(spark, tables_dir)), out)
-    return T.read_lines(spark, out).select(F.col("line").alias(M.MESSAGE))
+    return read_lines(spark, out).select(F.col("line").alias(M.MESSAGE))
 
 
 def write_key_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line``: per-id counts saved as ``id<TAB>n`` text and read back."""
     out = fresh_work_dir(spark, "id-counts")
     T.write_key_values(J.count_message_ids(log_lines(spark, tables_dir)), M.MESSAGE_ID, "n", out)
-    return T.read_lines(spark, out)
+    return read_lines(spark, out)
 
 
 def _blobs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logflow.sources.text import read_lines
+
 
 def write_messages(messages: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON document per line. Fails on an existing folder unless ``mode='overwrite'``."""
@@ -35,15 +37,6 @@ def write_single_ordered_file(lines: DataFrame, order: list, path: str, text_col
     sort_by_key(lines, order, single_file=True).select(text_col).write.mode(mode).text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of every data file under ``path`` (column ``line``).
-
-    Files whose names start with ``_`` or ``.`` are skipped and compressed files
-    are decompressed by their extension.
-    """
-    return spark.read.text(path).withColumnRenamed("value", "line")
-
-
 def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a single-file output with their 1-based line number ``pos``.
 

@@ -106,3 +106,42 @@ def test_frame_operators_agree_with_field_stage(spark):
         {i: r.direction for i, r in fields.items() if r.direction}
     assert {r.line_id: r.msisdn for r in M.select_msisdn(normalized).collect()} == \
         {i: r.msisdn for i, r in fields.items() if r.direction == "IN" and r.msisdn}
+
+
+def test_fixture_stage_counts(spark):
+    # The twelve made-up lines of the first fixture group, in order.
+    group = LINES[:12]
+    df = spark.createDataFrame([(i + 1, t) for i, t in enumerate(group)],
+                               "line_id long, line string")
+    from logflow.operators import images as I
+    from logflow.plans import log_jobs as J
+
+    assert M.normalize_messages(M.slice_embedded_json(df)).count() == 10
+    fields = M.message_fields(df, keep=("line_id",))
+    assert fields.count() == 9
+    assert J.extract_messages(df).count() == 8
+    counts = {r.message_id: r.n for r in J.count_message_ids(df).collect()}
+    assert counts == {"a": 3, "b": 2, "c": 1, "d": 1, "e": 1}
+    deduped = J.dedupe_messages(df).collect()
+    assert sorted((r.direction, r.message_id) for r in deduped) == [
+        ("IN", "a"), ("IN", "b"), ("IN", "c"), ("IN", "d"), ("IN", "e"), ("OUT", "a")]
+    assert {r.message_id: r.message for r in deduped if r.direction == "IN"}["a"] == \
+        group[0][len("INFO in "):]
+    assert [tuple(r) for r in J.subscriber_report(df).collect()] == [("0001", 2)]
+    images = I.decode_images(J.dedupe_messages(df)).collect()
+    assert sorted(r.message_id for r in images) == ["b", "c"]
+    nonempty = [r for r in images if len(r.content)]
+    assert [(r.message_id, bytes(r.content)) for r in nonempty] == [("b", bytes.fromhex("FFD8FFD9"))]
+
+
+def test_read_message_files(spark, scratch):
+    from logflow.sources.messages import read_message_files
+
+    # Exported lines made up for the test: trailing tabs, a blank line and junk.
+    with open(f"{scratch}/part-00000", "w") as out:
+        out.write('{"payload":{"id":"a"}}\t\n\nnot json\n{"payload":{"id":"b","params":{}}}\n')
+    open(f"{scratch}/_SUCCESS", "w").close()
+    got = sorted(r.message for r in read_message_files(spark, scratch).collect())
+    assert got == ['{"payload":{"id":"a"}}', '{"payload":{"id":"b","params":{}}}']
+    with pytest.raises(Exception, match="not a JSON line"):
+        read_message_files(spark, scratch, on_error="fail").collect()
