@@ -122,3 +122,22 @@ def test_path_profile(spark, tables):
     got = {(r.path, r.json_type): r.messages
            for r in dump.message_path_profile(spark, tables).collect()}
     assert got == dict(counts)
+
+
+def test_export_dump_images(spark, tables):
+    import hashlib
+
+    expected = {}
+    for i, _, text in _rows(spark, tables):
+        if not _valid(text):
+            continue
+        obj = _first_value(text)
+        body = bf.payload(obj)
+        if body is None or "id" not in body or bf.image(obj) is None:
+            continue
+        content = bf.lenient_base64(bf.image(obj))
+        if content:
+            expected[i] = (len(content), hashlib.sha256(content).hexdigest())
+    rows = dump.export_dump_images(spark, tables).collect()
+    assert len({r.name for r in rows}) == len(rows)
+    assert {r.dump_id: (r.n_bytes, r.sha256) for r in rows} == expected
