@@ -50,6 +50,18 @@ def string_member(value: Column, path: str) -> Column:
     return F.when(json_type(found) == "STRING", F.try_variant_get(found, "$", "string"))
 
 
+def member_text_of(value: Column, path: str) -> Column:
+    """A scalar member as text: strings as they are, integers and booleans as written.
+
+    Other numbers come back in the variant's decimal form, and JSON null,
+    objects and arrays as NULL.
+    """
+    found = member(value, path)
+    kind = json_type(found)
+    return F.when(~kind.startswith("OBJECT") & ~kind.startswith("ARRAY") & (kind != "VOID"),
+                  F.try_variant_get(found, "$", "string"))
+
+
 def payload_id_kind(value: Column) -> Column:
     """``simple`` when the id's text is read off the variant, ``rare`` when it must be
     spelled from the message text, ``null`` for a JSON null id, NULL without an id."""

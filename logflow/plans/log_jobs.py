@@ -91,6 +91,21 @@ def retried_requests(lines: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2)
 
 
+def error_code_counts(lines: DataFrame) -> DataFrame:
+    """Distinct error responses per JSON-RPC error code (as written), the messages dedup drops."""
+    errors = M.message_fields(lines, extra={"code": lambda v: jf.member_text_of(v, "$.payload.error.code")})
+    errors = errors.where(F.col(M.DIRECTION).isNull() & F.col("code").isNotNull()) \
+        .select(M.MESSAGE, "code").distinct()
+    return errors.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+
+
+def method_request_counts(lines: DataFrame) -> DataFrame:
+    """Unique requests per method: the deduplicated requests grouped by ``payload.method``."""
+    deduped = dedupe_messages(lines, extra=(M.METHOD,))
+    return deduped.where(F.col(M.DIRECTION) == "IN") \
+        .groupBy(M.METHOD).agg(F.count(F.lit(1)).alias("n"))
+
+
 LOG_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}"
 
 

@@ -166,3 +166,13 @@ def subscriber_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     deduped = J.dedupe_messages(log_lines(spark, tables_dir), extra=(M.MSISDN, M.METHOD))
     return cluster_subscribers(deduped.where(F.col(M.DIRECTION) == "IN"))
+
+
+def error_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``code, n``: distinct error responses per JSON-RPC error code."""
+    return J.error_code_counts(log_lines(spark, tables_dir))
+
+
+def method_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``method, n``: unique requests per method (NULL when the request names none)."""
+    return J.method_request_counts(log_lines(spark, tables_dir))

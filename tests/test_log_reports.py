@@ -151,3 +151,22 @@ def test_unparseable_and_daily(spark, tables):
             calls.add(mid)
     got = {r.day: (r.lines, r.calls) for r in logs.daily_request_counts(spark, tables).collect()}
     assert got == {d: (n, len(c)) for d, (n, c) in days.items()}
+
+
+def test_error_and_method_counts(spark, tables):
+    rows = _lines(spark, tables)
+    codes = Counter()
+    for text, (mid, obj) in bf.extract(rows).items():
+        error = bf.payload(obj).get("error")
+        code = error.get("code") if isinstance(error, dict) else None
+        if bf.direction(obj) is None and isinstance(code, (int, str)) and not isinstance(code, bool):
+            codes[str(code)] += 1
+    got = {r.code: r.n for r in logs.error_code_counts(spark, tables).collect()}
+    assert got == dict(codes)
+    methods = Counter()
+    for (d, _), (_, obj) in bf.dedupe(rows).items():
+        if d == "IN":
+            method = bf.payload(obj).get("method")
+            methods[method if isinstance(method, str) else None] += 1
+    got = {r.method: r.n for r in logs.method_request_counts(spark, tables).collect()}
+    assert got == dict(methods)
