@@ -65,6 +65,19 @@ def read_batch(spark: SparkSession, batches_dir: str, key: str) -> DataFrame:
     return spark.read.parquet(f"{batches_dir}/batch={key}")
 
 
+def not_stored(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows of ``new`` whose ``key`` is not in ``stored``.
+
+    Written as a semi-join of the stored table against the batch's keys, so
+    that adaptive execution can broadcast the batch side when it is small and
+    only scan the large stored table; the anti-join then runs between two
+    frames of batch size. Large batches fall back to shuffle joins.
+    """
+    keys = new.select(key).distinct()
+    already = stored.select(key).join(keys, key, "left_semi")
+    return new.join(already, key, "left_anti")
+
+
 def _store_partition(df: DataFrame, table: str, batch: str) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch={batch}")
 
@@ -87,7 +100,7 @@ def extract_messages_incremental(spark: SparkSession, batches_dir: str,
             continue
         new = J.extract_messages(read_batch(spark, batches_dir, day))
         stored = _stored(spark, table, "message string", except_batch=day)
-        _store_partition(new.join(stored.select(M.MESSAGE), M.MESSAGE, "left_anti"), table, day)
+        _store_partition(not_stored(new, stored, M.MESSAGE), table, day)
         ledger.record(day)
     return _read_or_empty(spark, table, "message string").select(M.MESSAGE)
 
@@ -108,7 +121,7 @@ def message_id_counts_upsert(spark: SparkSession, batches_dir: str, state_dir: s
         lines = read_batch(spark, batches_dir, day)
         new = J.extracted_with_fields(lines).select(M.MESSAGE, M.MESSAGE_ID)
         seen = _stored(spark, seen_table, "message string, message_id string", except_batch=day)
-        first_seen = new.join(seen.select(M.MESSAGE), M.MESSAGE, "left_anti")
+        first_seen = not_stored(new, seen, M.MESSAGE)
         _store_partition(first_seen, seen_table, day)
         fresh = spark.read.parquet(f"{seen_table}/batch={day}")
         _store_partition(M.count_message_ids(fresh), delta_table, day)
@@ -162,7 +175,7 @@ def image_export_incremental(spark: SparkSession, batches_dir: str, state_dir: s
         messages = J.extract_messages(read_batch(spark, batches_dir, day)) \
             .withColumn("message_sha256", F.sha2(F.col(M.MESSAGE), 256))
         before = _stored(spark, exported, "message_sha256 string", except_batch=day)
-        new = messages.join(before.select("message_sha256"), "message_sha256", "left_anti")
+        new = not_stored(messages, before, "message_sha256")
         images = I.drop_empty_images(I.decode_images(new)).select(
             "message_sha256",
             F.concat(F.lit("image-"), F.col("message_sha256"), F.lit(".jpg")).alias("name"),
