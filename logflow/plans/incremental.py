@@ -20,7 +20,7 @@ from logflow.operators import images as I
 from logflow.operators import messages as M
 from logflow.operators import weather as W
 from logflow.plans import log_jobs as J
-from logflow.sinks.binary import read_binary_files, write_binary_files
+from logflow.sinks.binary import filesystem_for, read_binary_files, write_binary_files
 
 
 class BatchLedger:
@@ -52,8 +52,7 @@ def batch_keys(batches_dir: str) -> list[str]:
     """Keys of the ``batch=<key>`` folders under ``batches_dir``, ascending."""
     from pyarrow import fs
 
-    filesystem, root = fs.FileSystem.from_uri(
-        batches_dir if "://" in batches_dir else "file://" + batches_dir)
+    filesystem, root = filesystem_for(batches_dir)
     found = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
     keys = [info.base_name.split("=", 1)[1] for info in found
             if info.type == fs.FileType.Directory and info.base_name.startswith("batch=")]

@@ -58,10 +58,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="logflow-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/logflow-work/{label}-{uuid.uuid4().hex[:12]}"
+

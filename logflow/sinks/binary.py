@@ -28,10 +28,23 @@ LAYOUTS = ("files", "parts")
 CODECS = {"none": "", "gzip": ".gz", "bz2": ".bz2"}
 
 
-def _filesystem(path: str):
+def filesystem_for(path: str):
+    """A pyarrow filesystem and the path inside it, for a local path or a URI.
+
+    Accepts Spark's ``file:/a/b`` spelling as well as ``file:///a/b``,
+    ``hdfs://...`` and plain paths. It runs on executors too, so it imports
+    nothing from this package.
+    """
+    import os
+
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = "file://" + path[len("file:"):]
+    elif "://" not in path:
+        path = "file://" + os.path.abspath(path)
+    return fs.FileSystem.from_uri(path)
+
 
 
 @dataclass
@@ -74,7 +87,7 @@ class _BinaryWriter(DataSourceArrowWriter):
 
         ctx = TaskContext.get()
         part, attempt = ctx.partitionId(), ctx.attemptNumber()
-        filesystem, root = _filesystem(self.root)
+        filesystem, root = filesystem_for(self.root)
         target = f"{root}/{self.subdir}" if self.subdir else root
         staging = f"{root}/_temporary/{self.job}/task-{part:05d}-{attempt}"
         filesystem.create_dir(staging, recursive=True)
@@ -114,7 +127,7 @@ class _BinaryWriter(DataSourceArrowWriter):
         return PublishedFiles(files=published, content_bytes=total)
 
     def _drop_staging(self) -> None:
-        filesystem, root = _filesystem(self.root)
+        filesystem, root = filesystem_for(self.root)
         job_dir = f"{root}/_temporary/{self.job}"
         if filesystem.get_file_info(job_dir).type.name != "NotFound":
             filesystem.delete_dir(job_dir)
@@ -128,7 +141,7 @@ class _BinaryWriter(DataSourceArrowWriter):
         self._drop_staging()
 
     def abort(self, messages) -> None:
-        filesystem, _ = _filesystem(self.root)
+        filesystem, _ = filesystem_for(self.root)
         for message in messages or []:
             for path in getattr(message, "files", []) or []:
                 if filesystem.get_file_info(path).type.name == "File":
@@ -147,7 +160,7 @@ def _register(spark: SparkSession) -> None:
 
 
 def _exists(path: str) -> bool:
-    filesystem, root = _filesystem(path)
+    filesystem, root = filesystem_for(path)
     info = filesystem.get_file_info(root)
     if info.type.name == "NotFound":
         return False

@@ -81,3 +81,11 @@ def test_key_values_and_messages(spark, scratch):
         T.write_messages(msgs, f"{scratch}/m")
     T.write_messages(msgs.limit(1), f"{scratch}/m", mode="overwrite")
     assert [r.line for r in T.read_lines(spark, f"{scratch}/m").collect()] == ['{"a":1}']
+
+
+def test_work_folders_live_under_the_checkpoint_root(spark):
+    from logflow.session import checkpoint_root, fresh_work_dir
+
+    root = checkpoint_root(spark)
+    first, second = fresh_work_dir(spark, "a"), fresh_work_dir(spark, "a")
+    assert first.startswith(root) and second.startswith(root) and first != second
