@@ -36,8 +36,8 @@ def test_hourly_counts_drop_late_lines(spark, tmp_path):
 
 def test_dedupe_stream_takes_smaller_text_arriving_later(spark, tmp_path):
     source, state = str(tmp_path / "in"), str(tmp_path / "state")
-    later = _request("2026-03-02 10:05:00", "a", "2")
-    _deliver(spark, source, [(1, later.replace('"id":"a"', '"id":"a","z":1'))])
+    larger = _request("2026-03-02 10:05:00", "a", "2")
+    _deliver(spark, source, [(1, larger.replace('"id":"a"', '"id":"a","z":1'))])
     first = S.run_subscriber_report(spark, source, state).collect()
     assert [(r.msisdn, r.n) for r in first] == [("2", 1)]
     _deliver(spark, source, [(2, _request("2026-03-02 10:06:00", "a", "1"))])
