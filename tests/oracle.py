@@ -1,4 +1,4 @@
-"""Run reference SQL on DuckDB over the Parquet tables of a folder."""
+"""Run the SQL statement of a report on DuckDB over the Parquet tables of a folder."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ import pytest
 
 from logflow.plans import cli
 
-# Base record from the classic mapper examples; year and temperature are replaced.
+# A sample fixed-width record; year and temperature are replaced per test row.
 BASE = "0043011990999991950051518004+68750+023550FM-12+038299999V0203201N00261220001CN9999999N9-00111+99999999999"
 
 

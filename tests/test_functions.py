@@ -108,8 +108,8 @@ def test_frame_operators_agree_with_field_stage(spark):
         {i: r.msisdn for i, r in fields.items() if r.direction == "IN" and r.msisdn}
 
 
-def test_fixture_stage_counts(spark):
-    # The twelve made-up lines of the first fixture group, in order.
+def test_stage_counts_on_sample_lines(spark):
+    # The first twelve made-up lines: the common message shapes, one case each.
     group = LINES[:12]
     df = spark.createDataFrame([(i + 1, t) for i, t in enumerate(group)],
                                "line_id long, line string")

@@ -40,9 +40,9 @@ def test_export_is_one_ordered_file(spark, data_dir):
     assert [r.line for r in rows] == [f"{y}\t{t}" for y, t in expected]
 
 
-# Records from the classic mapper examples: negative, positive, missing,
+# Sample fixed-width records with negative, positive, missing,
 # suspect and unsigned temperatures.
-F1 = [
+SAMPLE_RECORDS = [
     "0043011990999991950051518004+68750+023550FM-12+038299999V0203201N00261220001CN9999999N9-00111+99999999999",
     "0043011990999991950051518004+68750+023550FM-12+038299999V0203201N00261220001CN9999999N9+00111+99999999999",
     "0043011990999991950051518004+68750+023550FM-12+038299999V0203201N00261220001CN9999999N9+99991+99999999999",
@@ -52,7 +52,7 @@ F1 = [
 
 
 def test_fixed_examples(spark):
-    df = spark.createDataFrame([(i, line) for i, line in enumerate(F1)], "record_id long, line string")
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(SAMPLE_RECORDS)], "record_id long, line string")
     parsed = read_weather(df, keep=("record_id",))
     rows = {r.record_id: (r.year, r.temperature, r.quality) for r in parsed.collect()}
     assert rows == {0: ("1950", -11, "1"), 1: ("1950", 11, "1"), 2: ("1950", 9999, "1"),
@@ -66,7 +66,7 @@ def test_fixed_examples(spark):
 
 
 def test_golden_yearly_maxima(spark):
-    base = F1[0]
+    base = SAMPLE_RECORDS[0]
 
     def record(year, raw):
         return base[:15] + year + base[19:87] + raw + base[92:]
