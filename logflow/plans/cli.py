@@ -3,8 +3,11 @@
     python -m logflow.plans.cli extract-messages INPUT OUTPUT [--overwrite]
     python -m logflow.plans.cli subscriber-report INPUT OUTPUT [--overwrite]
     python -m logflow.plans.cli log-analytics INPUT OUTPUT [--overwrite]
+    python -m logflow.plans.cli export-images INPUT OUTPUT [--overwrite]
     python -m logflow.plans.cli max-temperature INPUT OUTPUT
 
+(``python -m logflow ...`` runs the same jobs.)
+
 INPUT is a file or folder of text lines (gzip and other Hadoop codecs are
 decompressed by extension; names starting with ``_`` or ``.`` are skipped).
 Every job needs both locations and refuses to run without them. Outputs are
@@ -63,6 +66,16 @@ def max_temperature_job(spark: SparkSession, source: str, target: str) -> dict:
     return dict(observed.get)
 
 
+def export_images_job(spark: SparkSession, source: str, target: str,
+                      overwrite: bool = False) -> int:
+    """One JPEG file per non-empty image of the deduplicated requests, under ``target/images``."""
+    from logflow.plans.log_analytics import export_images, stage
+
+    deduped = stage(J.dedupe_messages(read_lines(spark, source)), "export-deduped")
+    mode = "overwrite" if overwrite else "errorifexists"
+    return export_images(deduped, target, mode=mode).count()
+
+
 def log_analytics_job(spark: SparkSession, source: str, target: str,
                       overwrite: bool = False) -> DataFrame:
     return run_log_analytics(read_lines(spark, source), target, overwrite=overwrite)
@@ -72,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="logflow", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=["extract-messages", "subscriber-report",
-                                        "log-analytics", "max-temperature"])
+                                        "log-analytics", "export-images", "max-temperature"])
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("--overwrite", action="store_true")
@@ -85,6 +98,8 @@ def main(argv: list[str] | None = None) -> int:
             print(f"messages\t{extract_messages_job(spark, args.input, args.output, args.overwrite, args.strict)}")
         elif args.job == "subscriber-report":
             print(f"subscribers\t{subscriber_report_job(spark, args.input, args.output, args.overwrite)}")
+        elif args.job == "export-images":
+            print(f"images\t{export_images_job(spark, args.input, args.output, args.overwrite)}")
         elif args.job == "log-analytics":
             for row in log_analytics_job(spark, args.input, args.output, args.overwrite).collect():
                 print(f"{row.output}\t{row.rows}")

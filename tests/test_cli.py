@@ -58,3 +58,16 @@ def test_extract_and_report_jobs(spark, scratch):
     text = [line for name in os.listdir(f"{scratch}/subs") if name.startswith("part")
             for line in open(f"{scratch}/subs/{name}").read().splitlines()]
     assert text == ["1\t1"]
+
+
+def test_export_images_job(spark, scratch):
+    # Made-up request lines; the second carries a four-byte image.
+    lines = ['x in {"payload":{"id":"a","params":{}}}',
+             'x in {"payload":{"id":"b","params":{"image":{"encoded":"/9j/2Q=="}}}}']
+    os.makedirs(f"{scratch}/logs")
+    with open(f"{scratch}/logs/a.log", "w") as out:
+        out.write("\n".join(lines) + "\n")
+    assert cli.export_images_job(spark, f"{scratch}/logs", f"{scratch}/out") == 1
+    files = os.listdir(f"{scratch}/out/images")
+    assert len(files) == 1 and files[0].endswith(".jpg")
+    assert open(f"{scratch}/out/images/{files[0]}", "rb").read() == bytes.fromhex("FFD8FFD9")
