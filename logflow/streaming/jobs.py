@@ -107,16 +107,75 @@ def run_dedupe_messages(spark, source_dir, state_dir, max_files_per_trigger=1) -
     return _deduped(spark, state_dir).select(M.DIRECTION, M.MESSAGE_ID, M.MESSAGE)
 
 
-def run_subscriber_report(spark, source_dir, state_dir, max_files_per_trigger=1) -> DataFrame:
-    """Unique requests per phone number, from the continuously deduplicated messages.
+def _count_deltas(updates: DataFrame, history: DataFrame | None) -> DataFrame:
+    """Per-number count changes caused by one batch of dedup updates.
 
-    The stream keeps the dedup state (the smallest text per call, which can
-    change when a smaller text arrives later); the per-number counts are read
-    off its current table.
+    Each updated call adds one to its new winner's number and takes one from
+    the number of the text it displaced. The displaced texts are looked up by a
+    null-safe semi-join of the history against the batch's keys, which adaptive
+    execution can broadcast, so the history is scanned but not shuffled.
     """
-    _await(start_dedupe_messages(spark, source_dir, state_dir, max_files_per_trigger))
-    requests = _deduped(spark, state_dir).where(F.col(M.DIRECTION) == "IN")
-    return M.count_msisdn(requests)
+    def side(df, sign):
+        return df.where((F.col(M.DIRECTION) == "IN") & F.col(M.MSISDN).isNotNull()) \
+            .select(M.MSISDN, F.lit(sign).alias("d"))
+
+    changes = side(updates, 1)
+    if history is not None:
+        keys = updates.select(F.col(M.DIRECTION).alias("_k_direction"),
+                              F.col(M.MESSAGE_ID).alias("_k_id"))
+        same_key = (F.col(M.DIRECTION) == F.col("_k_direction")) \
+            & F.col(M.MESSAGE_ID).eqNullSafe(F.col("_k_id"))
+        touched = history.join(keys, same_key, "left_semi")
+        previous = touched.groupBy(M.DIRECTION, M.MESSAGE_ID).agg(
+            F.max_by(F.col(M.MSISDN), F.col("batch_id")).alias(M.MSISDN))
+        changes = changes.unionByName(side(previous, -1))
+    return changes.groupBy(M.MSISDN).agg(F.sum("d").cast("bigint").alias("n"))
+
+
+def _subscriber_batch(state_dir: str):
+    deduped, deltas = f"{state_dir}/deduped", f"{state_dir}/msisdn_deltas"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{deduped}/batch_id={batch_id}")
+        updates = spark.read.parquet(f"{deduped}/batch_id={batch_id}")
+        log = spark.read.parquet(deduped)
+        history = log.where(F.col("batch_id") < batch_id)
+        _count_deltas(updates, history).write.mode("overwrite") \
+            .parquet(f"{deltas}/batch_id={batch_id}")
+
+    return write
+
+
+def start_subscriber_report(spark, source_dir, state_dir, max_files_per_trigger=1,
+                            available_now=True, interval="1 minute") -> StreamingQuery:
+    """Dedup per call as a streaming aggregate, plus per-number count deltas per batch.
+
+    A smaller text arriving later can move a call to another number; the batch
+    that sees it retracts the old number's count and adds the new one.
+    """
+    fields = _log_fields(spark, source_dir, max_files_per_trigger) \
+        .where(F.col(M.DIRECTION).isNotNull())
+    kept = fields.groupBy(M.DIRECTION, M.MESSAGE_ID) \
+        .agg(F.min(F.struct(M.MESSAGE, M.MSISDN)).alias("kept")) \
+        .select(M.DIRECTION, M.MESSAGE_ID, "kept.message", "kept.msisdn")
+    writer = kept.writeStream.outputMode("update") \
+        .option("checkpointLocation", f"{state_dir}/checkpoint") \
+        .foreachBatch(_subscriber_batch(state_dir))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def run_subscriber_report(spark, source_dir, state_dir, max_files_per_trigger=1) -> DataFrame:
+    """Unique requests per phone number, kept current by the stream's count deltas."""
+    _await(start_subscriber_report(spark, source_dir, state_dir, max_files_per_trigger))
+    try:
+        deltas = spark.read.parquet(f"{state_dir}/msisdn_deltas")
+    except Exception:
+        return spark.createDataFrame([], "msisdn string, n bigint")
+    return deltas.groupBy(M.MSISDN).agg(F.sum("n").cast("bigint").alias("n")) \
+        .where(F.col("n") > 0)
 
 
 # Hourly request counts with a lateness allowance.
