@@ -27,8 +27,8 @@ from logflow.operators import weather as W
 from logflow.plans import log_jobs as J
 from logflow.plans.log_analytics import run_log_analytics
 from logflow.session import build_session
-from logflow.sinks.text import (key_value_lines, write_key_values, write_messages,
-                                write_single_ordered_file)
+from logflow.plans.weather_jobs import export_yearly_maxima, yearly_maxima
+from logflow.sinks.text import write_key_values, write_messages
 from logflow.sources.text import read_lines
 from logflow.sources.weather import read_weather_text
 
@@ -59,10 +59,7 @@ def max_temperature_job(spark: SparkSession, source: str, target: str) -> dict:
     observed = Observation("weather")
     readings = readings.observe(observed, F.count(F.lit(1)).alias("records"),
                                 F.count_if(~W.well_formed()).alias("malformed"))
-    report = W.max_temperature(W.valid_readings(readings))
-    lines = key_value_lines(report, "year", "max_temperature") \
-        .withColumn("_year", F.split("value", "\t")[0])
-    write_single_ordered_file(lines, ["_year"], target, mode="overwrite")
+    export_yearly_maxima(yearly_maxima(readings), target)
     return dict(observed.get)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from logflow.operators import weather as W
 from logflow.session import fresh_work_dir
-from logflow.sinks.text import (key_value_lines, read_lines_in_order,
-                                write_single_ordered_file)
+from logflow.plans.weather_jobs import export_yearly_maxima
+from logflow.sinks.text import read_lines_in_order
 from logflow.sources.weather import MONTH, field, read_weather as parse_records, station_key
 from logflow.tables import WEATHER_RECORDS, WEATHER_STATIONS, load_table, spread
 
@@ -65,10 +65,7 @@ def max_temperature_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def max_temperature_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``pos, line``: the yearly maxima written as one ordered tab-separated file, read back."""
     out = fresh_work_dir(spark, "max-temperature")
-    report = W.max_temperature(valid_readings(spark, tables_dir))
-    lines = key_value_lines(report, "year", "max_temperature") \
-        .withColumn("_year", F.split("value", "\t")[0])
-    write_single_ordered_file(lines, ["_year"], out)
+    export_yearly_maxima(W.max_temperature(valid_readings(spark, tables_dir)), out)
     return read_lines_in_order(spark, out)
 
 
