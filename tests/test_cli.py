@@ -71,3 +71,20 @@ def test_export_images_job(spark, scratch):
     files = os.listdir(f"{scratch}/out/images")
     assert len(files) == 1 and files[0].endswith(".jpg")
     assert open(f"{scratch}/out/images/{files[0]}", "rb").read() == bytes.fromhex("FFD8FFD9")
+
+
+def test_log_analytics_overwrite(spark, scratch):
+    # Made-up lines: a request with an image and its response.
+    lines = ['x in {"payload":{"id":"a","params":{"image":{"encoded":"/9j/2Q=="}}}}',
+             'x out {"payload":{"id":"a","result":1}}']
+    os.makedirs(f"{scratch}/logs")
+    with open(f"{scratch}/logs/a.log", "w") as out:
+        out.write("\n".join(lines) + "\n")
+    first = {r.output: r.rows for r in cli.log_analytics_job(spark, f"{scratch}/logs", f"{scratch}/out").collect()}
+    assert first == {"json": 2, "json-cnt": 1, "json-excluded": 2, "json-excluded-cnt": 1,
+                     "json-decoded": 1}
+    with pytest.raises(Exception):
+        cli.log_analytics_job(spark, f"{scratch}/logs", f"{scratch}/out").collect()
+    again = {r.output: r.rows for r in
+             cli.log_analytics_job(spark, f"{scratch}/logs", f"{scratch}/out", overwrite=True).collect()}
+    assert again == first

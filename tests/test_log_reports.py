@@ -170,3 +170,11 @@ def test_error_and_method_counts(spark, tables):
             methods[method if isinstance(method, str) else None] += 1
     got = {r.method: r.n for r in logs.method_request_counts(spark, tables).collect()}
     assert got == dict(methods)
+
+
+def test_slice_matches_sql(spark, tables):
+    from logflow.queries import logs_sql
+    from tests.oracle import as_multiset, run_sql
+
+    got = as_multiset(logs.slice_embedded_json(spark, tables).collect())
+    assert got == as_multiset(run_sql(tables, logs_sql.SLICE_EMBEDDED_JSON))
