@@ -44,7 +44,7 @@ def quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def dump_fields(messages: DataFrame) -> DataFrame:
-    """Messages with a payload id, with id, direction, phone number and method."""
+    """Messages with a payload id, with ``message_id``, ``direction`` and ``msisdn``."""
     value = F.col(M.MESSAGE_JSON)
     df = M.filter_with_id(messages)
     return df.withColumn(M.DIRECTION, jf.direction(value)) \
