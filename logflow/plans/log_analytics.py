@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logflow.operators import images as I
@@ -53,6 +53,12 @@ def export_images(deduped: DataFrame, path: str, mode: str = "errorifexists") ->
     return written.join(names, "name").select(M.MESSAGE_ID, "name", "n_bytes", "sha256")
 
 
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row count gathered while it is written, sparing a separate count job."""
+    observation = Observation()
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+
+
 def run_log_analytics(lines: DataFrame, out_dir: str, overwrite: bool = False) -> DataFrame:
     """Write the five outputs under ``out_dir`` and return ``output, rows`` per output.
 
@@ -66,17 +72,16 @@ def run_log_analytics(lines: DataFrame, out_dir: str, overwrite: bool = False) -
     fields = M.message_fields(lines).select(M.MESSAGE, M.MESSAGE_ID, M.DIRECTION)
     extracted = stage(fields.distinct(), "log-run-messages")
     deduped = stage(M.dedupe_messages(extracted), "log-run-deduped")
-    counts = {}
-    write_messages(extracted, f"{out_dir}/json", mode)
-    counts["json"] = extracted.count()
-    id_counts = M.count_message_ids(extracted)
-    write_key_values(id_counts, M.MESSAGE_ID, "n", f"{out_dir}/json-cnt", mode)
-    counts["json-cnt"] = spark.read.text(f"{out_dir}/json-cnt").count()
-    write_messages(deduped, f"{out_dir}/json-excluded", mode)
-    counts["json-excluded"] = deduped.count()
-    deduped_counts = M.count_message_ids(deduped)
-    write_key_values(deduped_counts, M.MESSAGE_ID, "n", f"{out_dir}/json-excluded-cnt", mode)
-    counts["json-excluded-cnt"] = spark.read.text(f"{out_dir}/json-excluded-cnt").count()
+    observed = {}
+    frame, observed["json"] = _counted(extracted)
+    write_messages(frame, f"{out_dir}/json", mode)
+    frame, observed["json-cnt"] = _counted(M.count_message_ids(extracted))
+    write_key_values(frame, M.MESSAGE_ID, "n", f"{out_dir}/json-cnt", mode)
+    frame, observed["json-excluded"] = _counted(deduped)
+    write_messages(frame, f"{out_dir}/json-excluded", mode)
+    frame, observed["json-excluded-cnt"] = _counted(M.count_message_ids(deduped))
+    write_key_values(frame, M.MESSAGE_ID, "n", f"{out_dir}/json-excluded-cnt", mode)
+    counts = {name: observation.get["rows"] for name, observation in observed.items()}
     images = export_images(deduped, f"{out_dir}/json-decoded",
                            mode="overwrite" if overwrite else "errorifexists")
     counts["json-decoded"] = images.count()
