@@ -66,7 +66,8 @@ def max_temperature_job(spark: SparkSession, source: str, target: str) -> dict:
 def export_images_job(spark: SparkSession, source: str, target: str,
                       overwrite: bool = False) -> int:
     """One JPEG file per non-empty image of the deduplicated requests, under ``target/images``."""
-    from logflow.plans.log_analytics import export_images, stage
+    from logflow.plans.log_analytics import export_images
+    from logflow.tables import stage
 
     deduped = stage(J.dedupe_messages(read_lines(spark, source)), "export-deduped")
     mode = "overwrite" if overwrite else "errorifexists"

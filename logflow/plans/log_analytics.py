@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logflow.operators import images as I
 from logflow.operators import messages as M
-from logflow.session import fresh_work_dir
+from logflow.tables import stage
 from logflow.sinks.binary import read_binary_files, write_binary_files
 from logflow.sinks.text import write_key_values, write_messages
 
@@ -25,18 +25,6 @@ def image_files(deduped: DataFrame) -> DataFrame:
     return images.select(M.MESSAGE_ID, name.alias("name"), I.CONTENT)
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as a Parquet table under the shared work folder and read it back.
-
-    Later steps then read the table instead of recomputing the plan, and a lost
-    executor costs a re-read rather than a re-run of the log pipeline.
-    """
-    spark = df.sparkSession
-    path = fresh_work_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def export_images(deduped: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write one JPEG file per image under ``path/images``; return what was written.
 

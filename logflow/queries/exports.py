@@ -14,7 +14,7 @@ from logflow.session import fresh_work_dir
 from logflow.sinks import binary as B
 from logflow.sinks import text as T
 from logflow.sources.text import read_lines
-from logflow.tables import BINARY_BLOBS, load_table, spread
+from logflow.tables import BINARY_BLOBS, load_table, spread, stage
 
 
 def write_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def write_binary_compressed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``message_id, name, n_bytes, sha256`` of one JPEG file per deduplicated image."""
     out = fresh_work_dir(spark, "images")
-    deduped = LA.stage(J.dedupe_messages(log_lines(spark, tables_dir)), "deduped-messages")
+    deduped = stage(J.dedupe_messages(log_lines(spark, tables_dir)), "deduped-messages")
     return LA.export_images(deduped, out)
 
 

@@ -13,7 +13,7 @@ from logflow.operators import images as I
 from logflow.operators import messages as M
 from logflow.operators.ordering import with_positions
 from logflow.plans import log_jobs as J
-from logflow.tables import LOG_LINES, load_table, spread
+from logflow.tables import LOG_LINES, load_table, spread, stage
 
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,8 +156,12 @@ def approx_distinct_message_ids(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_heavy_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``msisdn``: numbers holding a large share of all unique requests."""
-    return J.heavy_subscribers(subscriber_report(spark, tables_dir))
+    """``msisdn``: numbers holding a large share of all unique requests.
+
+    The report is stored once, so the total and the filter both read the
+    table instead of each running the log pipeline.
+    """
+    return J.heavy_subscribers(stage(subscriber_report(spark, tables_dir), "subscriber-report"))
 
 
 def subscriber_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

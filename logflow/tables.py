@@ -20,6 +20,20 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared work folder and read it back.
+
+    Later steps then read the table instead of recomputing the plan, and a lost
+    executor costs a re-read rather than a re-run of the pipeline behind it.
+    """
+    from logflow.session import fresh_work_dir
+
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
