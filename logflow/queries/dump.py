@@ -86,9 +86,10 @@ def export_dump_images(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     F.lit(".jpg")).alias("name"), I.CONTENT)
     out = fresh_work_dir(spark, "dump-images")
     write_binary_files(images, out, subdir="images")
+    # The file name carries the row id, so the files need no join back to the rows.
     written = I.with_digest(read_binary_files(spark, f"{out}/images"))
-    names = images.select("dump_id", "name")
-    return written.join(names, "name").select("dump_id", "name", "n_bytes", "sha256")
+    dump_id = F.regexp_extract("name", r"^image-([0-9]+)\.jpg$", 1).cast("bigint")
+    return written.select(dump_id.alias("dump_id"), "name", "n_bytes", "sha256")
 
 
 def message_path_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
