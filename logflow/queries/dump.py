@@ -88,7 +88,7 @@ def export_dump_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_binary_files(images, out, subdir="images")
     # The file name carries the row id, so the files need no join back to the rows.
     written = I.with_digest(read_binary_files(spark, f"{out}/images"))
-    dump_id = F.regexp_extract("name", r"^image-([0-9]+)\.jpg$", 1).cast("bigint")
+    dump_id = F.regexp_extract("name", r"^image-([0-9]+)\.jpg$", 1).try_cast("bigint")
     return written.select(dump_id.alias("dump_id"), "name", "n_bytes", "sha256")
 
 
