@@ -27,8 +27,14 @@ def request_mix(requests: DataFrame, features: int = METHOD_FEATURES) -> DataFra
 
 
 def cluster_subscribers(requests: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """``msisdn, cluster, requests``: k-means over each number's method mix."""
-    mix = request_mix(requests)
+    """``msisdn, cluster, requests``: k-means over each number's method mix.
+
+    The feature table is stored once, so fitting (several passes) and assigning
+    read it instead of re-running the dedup behind it.
+    """
+    from logflow.tables import stage
+
+    mix = stage(request_mix(requests), "request-mix")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(mix)
     return model.transform(mix).select("msisdn", F.col("cluster").cast("int"),
                                        F.col("total").alias("requests"))

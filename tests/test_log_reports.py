@@ -178,3 +178,11 @@ def test_slice_matches_sql(spark, tables):
 
     got = as_multiset(logs.slice_embedded_json(spark, tables).collect())
     assert got == as_multiset(run_sql(tables, logs_sql.SLICE_EMBEDDED_JSON))
+
+
+def test_subscriber_clusters_cover_the_report(spark, tables):
+    report = {r.msisdn: r.n for r in logs.subscriber_report(spark, tables).collect()}
+    rows = logs.subscriber_clusters(spark, tables).collect()
+    assert {r.msisdn: r.requests for r in rows} == report
+    assert len(rows) == len(report)
+    assert {r.cluster for r in rows} <= {0, 1, 2, 3}
