@@ -204,6 +204,14 @@ def write_binary_files(df: DataFrame, path: str, subdir: str = "images", codec:
     write_binary(df, path, layout="files", codec=codec, subdir=subdir, mode=mode)
 
 
+def write_binary_compressed(df: DataFrame, path: str, layout: str = "files",
+                            codec: str = "gzip", subdir: str = "images",
+                            mode: str = "errorifexists") -> None:
+    """Either layout through a codec (gzip by default); names get the codec's extension."""
+    write_binary(df, path, layout=layout, codec=codec,
+                 subdir=subdir if layout == "files" else "", mode=mode)
+
+
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
     """``path, name, content`` of every file under ``path`` (empty files are skipped)."""
     files = spark.read.format("binaryFile").load(path)

@@ -89,3 +89,13 @@ def test_work_folders_live_under_the_checkpoint_root(spark):
     root = checkpoint_root(spark)
     first, second = fresh_work_dir(spark, "a"), fresh_work_dir(spark, "a")
     assert first.startswith(root) and second.startswith(root) and first != second
+
+
+def test_compressed_parts(spark, scratch):
+    import bz2
+
+    df = spark.createDataFrame(PARTS, "name string, content binary").coalesce(1)
+    B.write_binary_compressed(df, f"{scratch}/bz", layout="parts", codec="bz2")
+    files = _files(f"{scratch}/bz")
+    assert len(files) == 1 and files[0].endswith(".bz2")
+    assert bz2.decompress(open(files[0], "rb").read()) == bytes.fromhex("FFD8FFD9000A09FFD8FFD9")
