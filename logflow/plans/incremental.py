@@ -14,13 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from logflow.operators import images as I
 from logflow.operators import messages as M
 from logflow.operators import weather as W
 from logflow.plans import log_jobs as J
 from logflow.sinks.binary import filesystem_for, read_binary_files, write_binary_files
+from logflow.tables import has_data, read_parquet_or_empty
 
 
 class BatchLedger:
@@ -31,10 +31,8 @@ class BatchLedger:
         self.path = f"{state_dir}/ledger"
 
     def done(self) -> set[str]:
-        try:
-            return {r.batch for r in self.spark.read.parquet(self.path).collect()}
-        except AnalysisException:
-            return set()
+        ledger = read_parquet_or_empty(self.spark, self.path, "batch string")
+        return {r.batch for r in ledger.collect()}
 
     def record(self, batch: str) -> None:
         self.spark.createDataFrame([(batch,)], "batch string").write.mode("append") \
@@ -42,10 +40,7 @@ class BatchLedger:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_parquet_or_empty(spark, path, schema)
 
 
 def batch_keys(batches_dir: str) -> list[str]:
@@ -182,9 +177,8 @@ def image_export_incremental(spark: SparkSession, batches_dir: str, state_dir: s
         write_binary_files(images, f"{state_dir}/files", subdir="images", mode="append")
         _store_partition(new.select("message_sha256"), exported, day)
         ledger.record(day)
-    try:
-        files = I.with_digest(read_binary_files(spark, f"{state_dir}/files/images"))
-    except AnalysisException:
+    if not has_data(f"{state_dir}/files/images"):
         return spark.createDataFrame([], "message_sha256 string, n_bytes bigint, sha256 string")
+    files = I.with_digest(read_binary_files(spark, f"{state_dir}/files/images"))
     digest = F.regexp_extract("name", r"^image-([0-9a-f]{64})\.jpg$", 1)
     return files.select(digest.alias("message_sha256"), "n_bytes", "sha256")

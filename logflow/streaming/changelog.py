@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from logflow.tables import has_data
 
 
 def append_batch(table: str):
@@ -24,9 +25,8 @@ def append_batch(table: str):
 def latest(spark: SparkSession, table: str, keys: list[str], values: list[str],
            schema: str) -> DataFrame:
     """Current value per key: the row written by the highest batch id."""
-    try:
-        log = spark.read.parquet(table)
-    except AnalysisException:
+    if not has_data(table):
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(table)
     newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

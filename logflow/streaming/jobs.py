@@ -19,7 +19,7 @@ from logflow.operators import weather as W
 from logflow.plans.log_jobs import log_time
 from logflow.sources.weather import read_weather
 from logflow.streaming.changelog import append_batch, latest
-from logflow.tables import LOG_LINES_SCHEMA, WEATHER_RECORDS_SCHEMA
+from logflow.tables import LOG_LINES_SCHEMA, WEATHER_RECORDS_SCHEMA, has_data
 
 
 def _source(spark: SparkSession, source_dir: str, schema: str, max_files: int) -> DataFrame:
@@ -170,10 +170,9 @@ def start_subscriber_report(spark, source_dir, state_dir, max_files_per_trigger=
 def run_subscriber_report(spark, source_dir, state_dir, max_files_per_trigger=1) -> DataFrame:
     """Unique requests per phone number, kept current by the stream's count deltas."""
     _await(start_subscriber_report(spark, source_dir, state_dir, max_files_per_trigger))
-    try:
-        deltas = spark.read.parquet(f"{state_dir}/msisdn_deltas")
-    except Exception:
+    if not has_data(f"{state_dir}/msisdn_deltas"):
         return spark.createDataFrame([], "msisdn string, n bigint")
+    deltas = spark.read.parquet(f"{state_dir}/msisdn_deltas")
     return deltas.groupBy(M.MSISDN).agg(F.sum("n").cast("bigint").alias("n")) \
         .where(F.col("n") > 0)
 
@@ -203,10 +202,9 @@ def run_hourly_requests(spark, source_dir, state_dir, lateness="1 hour",
                         max_files_per_trigger=1) -> DataFrame:
     """Closed hours only: an hour is written once the watermark passes its end."""
     _await(start_hourly_requests(spark, source_dir, state_dir, lateness, max_files_per_trigger))
-    try:
-        return spark.read.parquet(f"{state_dir}/hourly")
-    except Exception:
-        return spark.createDataFrame([], "hour timestamp_ntz, requests bigint")
+    if not has_data(f"{state_dir}/hourly"):
+        return spark.createDataFrame([], "hour timestamp, requests bigint")
+    return spark.read.parquet(f"{state_dir}/hourly")
 
 
 # Yearly maxima of valid readings, with the malformed-record count.

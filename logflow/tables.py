@@ -20,6 +20,28 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def has_data(path: str) -> bool:
+    """True when ``path`` exists and holds at least one entry."""
+    from pyarrow import fs
+
+    from logflow.sinks.binary import filesystem_for
+
+    filesystem, root = filesystem_for(path)
+    info = filesystem.get_file_info(root)
+    if info.type == fs.FileType.NotFound:
+        return False
+    if info.type == fs.FileType.File:
+        return True
+    return bool(filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True)))
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty frame of ``schema`` before it is first written."""
+    if has_data(path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a Parquet table under the shared work folder and read it back.
 
