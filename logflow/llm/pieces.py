@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"  # stands for a space inside pieces
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
-TABLE_CHARS = 20_000_000
+TABLE_CHARS = 4_000_000
 
 
 class MarkedWords:
