@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logflow.functions.json_text import payload_id_text_udf
+from logflow.functions.json_text import error_code_text_udf, payload_id_text_udf
 
 PAYLOAD_ID = "$.payload.id"
 PAYLOAD_PARAMS = "$.payload.params"
@@ -20,14 +20,24 @@ SESSION_ID_TYPE = "$.payload.params.session.id.type"
 SESSION_ID_VALUE = "$.payload.params.session.id.value"
 IMAGE_ENCODED = "$.payload.params.image.encoded"
 PAYLOAD_METHOD = "$.payload.method"
+ERROR_CODE = "$.payload.error.code"
 
 # Variant types whose text form equals the JSON spelling of the value.
 _SPELLED_AS_WRITTEN = ("STRING", "BOOLEAN", "BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+# ``try_parse_json`` refuses JSON that holds a longer string, such as a large image.
+LONGEST_STRING = 20_000_000
+
+
 def parse(text: Column) -> Column:
-    """Variant of the first JSON value in ``text``; NULL when malformed."""
-    return F.try_parse_json(text)
+    """Variant of the first JSON value in ``text``; NULL when malformed.
+
+    Only texts that could hold a string beyond :data:`LONGEST_STRING` are tried a second
+    time, by a parser without that limit.
+    """
+    unlimited = F.from_json(text, "variant", {"maxStringLen": str(2**31 - 1)})
+    return F.coalesce(F.try_parse_json(text), F.when(F.length(text) > LONGEST_STRING, unlimited))
 
 
 def member(value: Column, path: str) -> Column:
@@ -50,16 +60,24 @@ def string_member(value: Column, path: str) -> Column:
     return F.when(json_type(found) == "STRING", F.try_variant_get(found, "$", "string"))
 
 
-def member_text_of(value: Column, path: str) -> Column:
-    """A scalar member as text: strings as they are, integers and booleans as written.
+def _spelled_as_written(found: Column) -> Column:
+    """True when the variant's text is how the value is written; ``-0`` reads as 0, so 0 is not."""
+    kind = json_type(found)
+    return kind.isin(*_SPELLED_AS_WRITTEN) & \
+        ((kind == "STRING") | (F.try_variant_get(found, "$", "string") != "0"))
 
-    Other numbers come back in the variant's decimal form, and JSON null,
-    objects and arrays as NULL.
+
+def error_code(value: Column, message: Column) -> Column:
+    """``payload.error.code`` as written; NULL for null, objects and arrays.
+
+    Numbers the variant would spell differently are read from the message text in Python.
     """
-    found = member(value, path)
+    found = member(value, ERROR_CODE)
     kind = json_type(found)
-    return F.when(~kind.startswith("OBJECT") & ~kind.startswith("ARRAY") & (kind != "VOID"),
-                  F.try_variant_get(found, "$", "string"))
+    simple = _spelled_as_written(found)
+    rare = ~simple & (kind != "VOID") & ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY")
+    return F.when(simple, F.try_variant_get(found, "$", "string")) \
+        .when(rare, error_code_text_udf(F.when(rare, message)))
 
 
 def payload_id_kind(value: Column) -> Column:
@@ -67,7 +85,7 @@ def payload_id_kind(value: Column) -> Column:
     spelled from the message text, ``null`` for a JSON null id, NULL without an id."""
     found = member(value, PAYLOAD_ID)
     kind = json_type(found)
-    return F.when(kind.isin(*_SPELLED_AS_WRITTEN), "simple").when(kind == "VOID", "null") \
+    return F.when(_spelled_as_written(found), "simple").when(kind == "VOID", "null") \
         .when(found.isNotNull(), "rare")
 
 
@@ -78,12 +96,12 @@ def simple_payload_id(value: Column) -> Column:
 def payload_id(value: Column, message: Column) -> Column:
     """``payload.id`` as text: strings as they are, numbers as written, NULL for null.
 
-    Objects, arrays and non-integer numbers are spelled from the canonical
+    Objects, arrays, zeros and non-integer numbers are spelled from the canonical
     message text by the Python helper, which sees only those rare rows.
     """
     found = member(value, PAYLOAD_ID)
     kind = json_type(found)
-    simple = kind.isin(*_SPELLED_AS_WRITTEN)
+    simple = _spelled_as_written(found)
     rare = found.isNotNull() & (kind != "VOID") & ~simple
     return F.when(simple, F.try_variant_get(found, "$", "string")) \
         .when(rare, payload_id_text_udf(F.when(rare, message)))

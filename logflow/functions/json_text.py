@@ -168,6 +168,11 @@ def _payload_id_batch(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: member_text(t, ("payload", "id"), decoder), na_action="ignore")
 
 
+def _error_code_batch(texts: pd.Series) -> pd.Series:
+    decoder = _decoder()
+    return texts.map(lambda t: member_text(t, ("payload", "error", "code"), decoder), na_action="ignore")
+
+
 def _message_and_id_batch(texts: pd.Series, id_texts: pd.Series) -> pd.DataFrame:
     decoder = _decoder()
     return pd.DataFrame({
@@ -182,6 +187,7 @@ def _message_and_id_batch(texts: pd.Series, id_texts: pd.Series) -> pd.DataFrame
 # later projections; they see NULL for every row the JVM path handles.
 canonical_json_udf = pandas_udf(_canonical_batch, StringType()).asNondeterministic()
 payload_id_text_udf = pandas_udf(_payload_id_batch, StringType()).asNondeterministic()
+error_code_text_udf = pandas_udf(_error_code_batch, StringType()).asNondeterministic()
 message_and_id_udf = pandas_udf(_message_and_id_batch, StructType([
     StructField("message", StringType()), StructField("message_id", StringType())
 ])).asNondeterministic()

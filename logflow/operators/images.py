@@ -15,11 +15,9 @@ CONTENT = "content"
 def decode_images(messages: DataFrame) -> DataFrame:
     """Add ``content``, the decoded image bytes, to messages whose image is a JSON string.
 
-    The bytes are never checked to be a JPEG. A cheap text test on the compact
-    message skips the JSON lookup for the many messages without an image.
+    The bytes are never checked to be a JPEG.
     """
-    df = messages.where(F.col(MESSAGE).contains('"encoded":'))
-    df = _parsed(df, MESSAGE)
+    df = _parsed(messages, MESSAGE)
     encoded = jf.string_member(F.col(MESSAGE_JSON), jf.IMAGE_ENCODED)
     return df.withColumn("_encoded", encoded).where(F.col("_encoded").isNotNull()) \
         .withColumn(CONTENT, decode_lenient_base64(F.col("_encoded"))).drop("_encoded")

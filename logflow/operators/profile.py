@@ -2,50 +2,61 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logflow.operators.messages import MESSAGE_JSON
-
-MAX_DEPTH = 64
-
-
-def _json_type(value) -> F.Column:
-    kind = F.schema_of_variant(value)
-    return F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array") \
-        .when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean") \
-        .when(kind == "VOID", "null").otherwise("number")
-
-
-def path_profile(messages: DataFrame, key: str) -> DataFrame:
-    """Rows per (path, json type) for object messages, one level of members at a time.
-
-    Each level explodes the objects of the level above with ``variant_explode``;
-    only objects are entered, so a path occurs at most once per message and a
-    plain count gives the number of messages. Each level is stored as a table in
-    the shared work folder, so the next level and the final count read it
-    instead of re-exploding from the messages. Levels stop when no objects remain.
+from logflow.functions import json_text
+from logflow.operators.messages import MESSAGE
+
+# Workers receive the walk by value, so they need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def json_type(value) -> str:
+    """The JSON type of a value read by :func:`~logflow.functions.json_text.parse_first_value`."""
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, json_text._Number):
+        return "number"
+    if isinstance(value, str):
+        return "string"
+    return "object" if isinstance(value, json_text._Object) else "array"
+
+
+def member_paths(text: str) -> set[tuple[str, str]]:
+    """Each distinct ``(path, type)`` of the members of a JSON object, at any depth."""
+    found, todo = set(), [("$", json_text.parse_first_value(text))]
+    while todo:
+        parent, value = todo.pop()
+        if isinstance(value, json_text._Object):
+            for key, member in value:
+                path = f"{parent}.{key}"
+                found.add((path, json_type(member)))
+                todo.append((path, member))
+    return found
+
+
+def _walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = [pair for text in batch.column(0).to_pylist() for pair in member_paths(text)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([path for path, _ in pairs], pa.string()),
+             pa.array([kind for _, kind in pairs], pa.string())], ["path", "json_type"])
+
+
+def path_profile(messages: DataFrame) -> DataFrame:
+    """``path, json_type, messages``: how many messages have a member of that type at that path.
+
+    One pass over the texts gives each message's distinct pairs, which are counted before
+    and after a single shuffle. Keys that hold dots can spell the path of a nested
+    member; a message then still counts once.
     """
-    from logflow.session import fresh_work_dir
-
-    spark = messages.sparkSession
-    frontier = messages.select(key, F.lit("$").alias("parent_path"),
-                               F.col(MESSAGE_JSON).alias("parent")) \
-        .where(F.schema_of_variant(F.col("parent")).startswith("OBJECT"))
-    levels = []
-    for _ in range(MAX_DEPTH):
-        members = frontier.lateralJoin(spark.tvf.variant_explode(F.col("parent").outer())) \
-            .select(key, F.concat(F.col("parent_path"), F.lit("."), F.col("key")).alias("path"),
-                    "value")
-        level_dir = fresh_work_dir(spark, "path-profile-level")
-        members.withColumn("json_type", _json_type(F.col("value"))).write.parquet(level_dir)
-        members = spark.read.parquet(level_dir)
-        levels.append(members.select("path", "json_type"))
-        frontier = members.where(F.col("json_type") == "object") \
-            .select(key, F.col("path").alias("parent_path"), F.col("value").alias("parent"))
-        if frontier.isEmpty():
-            break
-    found = levels[0]
-    for level in levels[1:]:
-        found = found.unionByName(level)
-    return found.groupBy("path", "json_type").agg(F.count(F.lit(1)).alias("messages"))
+    return messages.select(MESSAGE).mapInArrow(_walk, "path string, json_type string") \
+        .groupBy("path", "json_type").agg(F.count(F.lit(1)).alias("messages"))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logflow.operators.joins import join_dimension
-
 MISSING = "+9999"
 # Quality codes that pass; 2, 3, 6 and 7 mark suspect or erroneous values.
 ACCEPTED_QUALITY = ("0", "1", "4", "5", "9")
@@ -82,7 +80,7 @@ def max_temperature_by_country(readings: DataFrame, stations: DataFrame) -> Data
     per_station = max_temperature(readings, keys=("station", "year"))
     known = stations.where(F.col("country").isNotNull()) \
         .select(F.col("station_key").alias("station"), "country")
-    matched = join_dimension(per_station, known, "station")
+    matched = per_station.join(known, "station")
     return matched.groupBy("country", "year").agg(
         F.max("max_temperature").alias("max_temperature"),
         F.count(F.lit(1)).alias("stations"))

@@ -96,7 +96,7 @@ def extract_messages_incremental(spark: SparkSession, batches_dir: str,
         stored = _stored(spark, table, "message string", except_batch=day)
         _store_partition(not_stored(new, stored, M.MESSAGE), table, day)
         ledger.record(day)
-    return _read_or_empty(spark, table, "message string").select(M.MESSAGE)
+    return _read_or_empty(spark, table, "message string")
 
 
 def message_id_counts_upsert(spark: SparkSession, batches_dir: str, state_dir: str) -> DataFrame:
@@ -125,33 +125,23 @@ def message_id_counts_upsert(spark: SparkSession, batches_dir: str, state_dir: s
 
 
 def max_temperature_upsert(spark: SparkSession, batches_dir: str, state_dir: str) -> DataFrame:
-    """Upsert yearly maxima of valid readings batch by batch, keeping the larger value.
+    """Keep yearly maxima of valid readings current batch by batch.
 
-    Batches hold raw records (a ``line`` column). The yearly table has one row
-    per year, so each batch writes it again as a new version.
+    Batches hold raw records (a ``line`` column). Each stores its own maxima, one row
+    per year, and reading merges them, so a batch may arrive late or out of order.
     """
     from logflow.sources.weather import read_weather
 
     ledger = BatchLedger(spark, state_dir)
     finished = ledger.done()
-    versions = f"{state_dir}/yearly"
-    current = None
+    yearly = f"{state_dir}/yearly"
     for key in batch_keys(batches_dir):
-        if key in finished:
-            current = f"{versions}/batch={key}"
-            continue
-        part = read_weather(read_batch(spark, batches_dir, key))
-        delta = W.max_temperature(W.valid_readings(part))
-        if current is not None:
-            previous = spark.read.parquet(current)
-            delta = previous.unionByName(delta).groupBy("year") \
-                .agg(F.max("max_temperature").alias("max_temperature"))
-        delta.write.mode("overwrite").parquet(f"{versions}/batch={key}")
-        ledger.record(key)
-        current = f"{versions}/batch={key}"
-    if current is None:
-        return spark.createDataFrame([], "year string, max_temperature int")
-    return spark.read.parquet(current).select("year", "max_temperature")
+        if key not in finished:
+            part = read_weather(read_batch(spark, batches_dir, key))
+            _store_partition(W.max_temperature(W.valid_readings(part)), yearly, key)
+            ledger.record(key)
+    return _read_or_empty(spark, yearly, "year string, max_temperature int") \
+        .groupBy("year").agg(F.max("max_temperature").alias("max_temperature"))
 
 
 def image_export_incremental(spark: SparkSession, batches_dir: str, state_dir: str) -> DataFrame:

@@ -93,9 +93,9 @@ def retried_requests(lines: DataFrame) -> DataFrame:
 
 def error_code_counts(lines: DataFrame) -> DataFrame:
     """Distinct error responses per JSON-RPC error code (as written), the messages dedup drops."""
-    errors = M.message_fields(lines, extra={"code": lambda v: jf.member_text_of(v, "$.payload.error.code")})
-    errors = errors.where(F.col(M.DIRECTION).isNull() & F.col("code").isNotNull()) \
-        .select(M.MESSAGE, "code").distinct()
+    errors = M.message_fields(lines).where(F.col(M.DIRECTION).isNull()).select(M.MESSAGE).distinct()
+    errors = errors.withColumn("code", jf.error_code(jf.parse(F.col(M.MESSAGE)), F.col(M.MESSAGE))) \
+        .where(F.col("code").isNotNull())
     return errors.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
 
 

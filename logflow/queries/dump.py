@@ -94,4 +94,4 @@ def export_dump_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_path_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``path, json_type, messages``: JSON paths and value types across exported messages."""
-    return path_profile(_messages(spark, tables_dir), key="dump_id")
+    return path_profile(_messages(spark, tables_dir))

@@ -174,8 +174,9 @@ def write_binary(df: DataFrame, path: str, layout: str = "files", codec: str = "
     ``files`` writes each row with non-empty content to ``<subdir>/<name>`` (plus
     the codec's extension); ``parts`` concatenates each task's non-null content
     into one ``part-NNNNN`` file. ``mode`` is ``errorifexists`` (the default:
-    refuse a non-empty target), ``append``, or ``overwrite``, which replaces
-    files of the same names and leaves other files alone.
+    refuse a non-empty target), ``append``, or ``overwrite``. Overwriting writes to a new
+    folder first. Once that is complete it takes the place of ``path``, and the earlier
+    output is kept beside it as ``<path>.replaced-<job>``; a failed job changes nothing.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}")
@@ -187,9 +188,18 @@ def write_binary(df: DataFrame, path: str, layout: str = "files", codec: str = "
         raise ValueError(f"unsupported save mode: {mode}")
     _register(df.sparkSession)
     columns = ["content"] if layout == "parts" else ["name", "content"]
+    job, path = uuid.uuid4().hex, path.rstrip("/")
+    replaces = mode == "overwrite" and _exists(path)
+    target = f"{path}.new-{job}" if replaces else path
     df.select(*columns).write.format(FORMAT).mode("append") \
-        .option("path", path).option("layout", layout).option("codec", codec) \
-        .option("subdir", subdir).option("job", uuid.uuid4().hex).save()
+        .option("path", target).option("layout", layout).option("codec", codec) \
+        .option("subdir", subdir).option("job", job).save()
+    if replaces:
+        filesystem, old = filesystem_for(path)
+        _, new = filesystem_for(target)
+        filesystem.create_dir(new, recursive=True)
+        filesystem.move(old, f"{old}.replaced-{job}")
+        filesystem.move(new, old)
 
 
 def write_binary_parts(df: DataFrame, path: str, codec: str = "none",

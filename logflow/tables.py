@@ -38,7 +38,8 @@ def has_data(path: str) -> bool:
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of ``schema`` before it is first written."""
     if has_data(path):
-        return spark.read.parquet(path)
+        # The stated schema keeps partition keys such as 007 as they are written.
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
