@@ -20,6 +20,7 @@ SESSION_ID_TYPE = "$.payload.params.session.id.type"
 SESSION_ID_VALUE = "$.payload.params.session.id.value"
 IMAGE_ENCODED = "$.payload.params.image.encoded"
 PAYLOAD_METHOD = "$.payload.method"
+PAYLOAD_ERROR = "$.payload.error"
 ERROR_CODE = "$.payload.error.code"
 
 # Variant types whose text form equals the JSON spelling of the value.

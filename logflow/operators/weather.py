@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logflow.sources.weather import station_key
+
 MISSING = "+9999"
 # Quality codes that pass; 2, 3, 6 and 7 mark suspect or erroneous values.
 ACCEPTED_QUALITY = ("0", "1", "4", "5", "9")
@@ -86,6 +88,46 @@ def max_temperature_by_country(readings: DataFrame, stations: DataFrame) -> Data
         F.count(F.lit(1)).alias("stations"))
 
 
+def archived_observations(records: DataFrame) -> DataFrame:
+    """Typed observations, one per distinct record text, with the smallest ``record_id``.
+
+    A number is NULL unless a sign and digits (for pressure, digits) fill its field, and where all
+    digits are 9. ``observed_at`` is NULL for records without a possible date and time.
+    """
+    line = F.col("line")
+
+    def number(start: int, length: int, sign: str = "[+-]") -> Column:
+        text = F.substring(line, start, length)
+        digits = length - bool(sign)
+        return F.when(F.regexp_like(text, F.lit(f"^{sign}[0-9]{{{digits}}}$"))
+                      & ~F.endswith(text, F.lit("9" * digits)), F.regexp_replace(text, r"^\+", "").cast("int"))
+
+    time = F.substring(line, 16, 12)
+    spelled = F.regexp_replace(time, "^(....)(..)(..)(..)(..)$", "$1-$2-$3 $4:$5:00")
+    observed = F.when(F.regexp_like(time, F.lit("^[0-9]{12}$")), spelled.try_cast("timestamp_ntz"))
+    return records.groupBy("line").agg(F.min("record_id").alias("record_id")).select(
+        "record_id", station_key(line).alias("station"), observed.alias("observed_at"),
+        (number(29, 6) / 1000).alias("latitude"), (number(35, 7) / 1000).alias("longitude"),
+        number(47, 5).alias("elevation_m"), number(88, 5).alias("temperature"),
+        F.substring(line, 93, 1).alias("quality"), number(94, 5).alias("dew_point"),
+        number(100, 5, "").alias("pressure"))
+
+
+def station_coverage(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """First and last year with a valid reading beside each station's listed period of record.
+
+    ``years_before`` and ``years_after`` are positive for readings outside the listed period.
+    Stations found on one side only keep NULLs for the other.
+    """
+    years = readings.where(F.regexp_like("year", F.lit("^[0-9]{4}$"))).groupBy("station").agg(
+        F.min("year").cast("int").alias("first_year"), F.max("year").cast("int").alias("last_year"))
+    listed = stations.select(F.col("station_key").alias("station"), "begin_date", "end_date")
+    return years.join(listed, "station", "full").select(
+        "station", "first_year", "last_year", "begin_date", "end_date",
+        (F.year("begin_date") - F.col("first_year")).alias("years_before"),
+        (F.col("last_year") - F.year("end_date")).alias("years_after"))
+
+
 def reading_anomalies(readings: DataFrame, min_readings: int = 30,
                       threshold: float = 4.0) -> DataFrame:
     """Readings more than ``threshold`` standard deviations from their (station, month) mean.

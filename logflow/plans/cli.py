@@ -5,10 +5,12 @@
     python -m logflow.plans.cli log-analytics INPUT OUTPUT [--overwrite]
     python -m logflow.plans.cli export-images INPUT OUTPUT [--overwrite]
     python -m logflow.plans.cli max-temperature INPUT OUTPUT
+    python -m logflow.plans.cli dedupe-messages | count-ids | count-numbers | message-images INPUT OUTPUT
 
 (``python -m logflow ...`` runs the same jobs.)
 
-INPUT is a file or folder of text lines (gzip and other Hadoop codecs are
+The jobs of the last line read folders of exported messages, such as the output of
+dedupe-messages. INPUT is a file or folder of text lines (gzip and other Hadoop codecs are
 decompressed by extension; names starting with ``_`` or ``.`` are skipped).
 Every job needs both locations and refuses to run without them. Outputs are
 folders; an existing one is an error unless ``--overwrite`` is given, except
@@ -25,12 +27,14 @@ from pyspark.sql import functions as F
 
 from logflow.operators import weather as W
 from logflow.plans import log_jobs as J
+from logflow.plans import message_jobs
 from logflow.plans.log_analytics import run_log_analytics
 from logflow.session import build_session
 from logflow.plans.weather_jobs import export_yearly_maxima, yearly_maxima
 from logflow.sinks.text import write_key_values, write_messages
 from logflow.sources.text import read_lines
 from logflow.sources.weather import read_weather_text
+from logflow.tables import drop_staged
 
 
 def extract_messages_job(spark: SparkSession, source: str, target: str,
@@ -83,19 +87,25 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="logflow", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=["extract-messages", "subscriber-report",
-                                        "log-analytics", "export-images", "max-temperature"])
+                                        "log-analytics", "export-images", "max-temperature",
+                                        *message_jobs.JOBS])
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("--overwrite", action="store_true")
+    parser.add_argument("--work-dir", help="shared folder for intermediate tables, removed at the end "
+                                           "(default: the session's spark.checkpoint.dir)")
     parser.add_argument("--strict", action="store_true",
                         help="stop at the first malformed embedded JSON (extract-messages)")
     args = parser.parse_args(argv)
-    spark = build_session(f"logflow-{args.job}")
+    spark = build_session(f"logflow-{args.job}",
+                          conf={"spark.checkpoint.dir": args.work_dir} if args.work_dir else None)
     try:
         if args.job == "extract-messages":
             print(f"messages\t{extract_messages_job(spark, args.input, args.output, args.overwrite, args.strict)}")
         elif args.job == "subscriber-report":
             print(f"subscribers\t{subscriber_report_job(spark, args.input, args.output, args.overwrite)}")
+        elif args.job in message_jobs.JOBS:
+            message_jobs.JOBS[args.job](spark, args.input, args.output, args.overwrite)
         elif args.job == "export-images":
             print(f"images\t{export_images_job(spark, args.input, args.output, args.overwrite)}")
         elif args.job == "log-analytics":
@@ -108,6 +118,7 @@ def main(argv: list[str] | None = None) -> int:
         print(f"logflow {args.job} failed: {err}", file=sys.stderr)
         return 1
     finally:
+        drop_staged(spark)
         spark.stop()
     return 0
 

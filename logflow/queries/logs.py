@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from logflow.operators import images as I
 from logflow.operators import messages as M
 from logflow.operators.ordering import with_positions
+from logflow.plans import calls as C
 from logflow.plans import log_jobs as J
+from logflow.session import fresh_work_dir
 from logflow.tables import LOG_LINES, load_table, spread, stage
 
 
@@ -180,3 +182,21 @@ def error_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def method_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``method, n``: unique requests per method (NULL when the request names none)."""
     return J.method_request_counts(log_lines(spark, tables_dir))
+
+
+def answer_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``line_id, message_id, answered_at, outcome, request_line_id, method, latency_ms`` per answer."""
+    return C.answer_times(log_lines(spark, tables_dir))
+
+
+def daily_service_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``day, method, answers, errors, p50_ms, p95_ms, max_ms`` of the answered calls."""
+    return C.daily_service_levels(answer_times(spark, tables_dir))
+
+
+def log_event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log events with their stack traces, written as a table partitioned by day and read back."""
+    out = fresh_work_dir(spark, "log-events")
+    events = C.log_events(load_table(spark, tables_dir, LOG_LINES))
+    events.withColumn("day", F.to_date("logged_at")).write.partitionBy("day").parquet(out)
+    return spark.read.schema(events.schema).parquet(out)

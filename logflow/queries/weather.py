@@ -10,7 +10,7 @@ from logflow.session import fresh_work_dir
 from logflow.plans.weather_jobs import export_yearly_maxima
 from logflow.sinks.text import read_lines_in_order
 from logflow.sources.weather import MONTH, field, read_weather as parse_records, station_key
-from logflow.tables import WEATHER_RECORDS, WEATHER_STATIONS, load_table, spread
+from logflow.tables import WEATHER_RECORDS, WEATHER_STATIONS, load_table, spread, stage
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,3 +112,19 @@ def reading_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``record_id, station, temperature, z`` of readings far from their station-month mean."""
     valid = _valid_with_line(spark, tables_dir).withColumn("month", field(F.col("line"), MONTH))
     return W.reading_anomalies(valid)
+
+
+def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years with valid readings per station, compared with the station list."""
+    return W.station_coverage(valid_readings(spark, tables_dir),
+                              load_table(spark, tables_dir, WEATHER_STATIONS))
+
+
+def observation_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed observations stored by year and read back; undated records go to their own folder."""
+    out = fresh_work_dir(spark, "observations")
+    found = stage(W.archived_observations(records(spark, tables_dir)), "parsed-observations")
+    found.where(F.col("observed_at").isNull()).write.parquet(f"{out}/quarantine")
+    found.where(F.col("observed_at").isNotNull()).withColumn("year", F.year("observed_at")) \
+        .write.partitionBy("year").parquet(f"{out}/observations")
+    return spark.read.schema(found.schema).parquet(f"{out}/observations")

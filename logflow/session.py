@@ -48,14 +48,17 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20) -> i
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run), a fresh folder is created
-    and registered as the checkpoint directory, so later calls agree.
+    When a local session names none, a fresh folder is created and registered as
+    the checkpoint directory, so later calls agree. On a cluster it has to be set, since
+    executors do not see each other's local folders.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="logflow-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -11,6 +11,9 @@ WEATHER_STATIONS = "weather_stations"
 BINARY_BLOBS = "binary_blobs"
 
 
+_staged: list[str] = []
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -53,10 +56,19 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 
     spark = df.sparkSession
     path = fresh_work_dir(spark, label)
+    _staged.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def drop_staged(spark: SparkSession) -> None:
+    """Remove the tables that :func:`stage` wrote in this run, once nothing reads them any more."""
+    jvm = spark._jvm
+    while _staged:
+        path = jvm.org.apache.hadoop.fs.Path(_staged.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
