@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logflow.functions import json_text
+from logflow.functions.json_text import _Number, _Object, parse_first_value
 from logflow.operators.messages import MESSAGE
 
 # Workers receive the walk by value, so they need no installed package.
@@ -23,19 +23,19 @@ def json_type(value) -> str:
         return "null"
     if isinstance(value, bool):
         return "boolean"
-    if isinstance(value, json_text._Number):
+    if isinstance(value, _Number):
         return "number"
     if isinstance(value, str):
         return "string"
-    return "object" if isinstance(value, json_text._Object) else "array"
+    return "object" if isinstance(value, _Object) else "array"
 
 
 def member_paths(text: str) -> set[tuple[str, str]]:
     """Each distinct ``(path, type)`` of the members of a JSON object, at any depth."""
-    found, todo = set(), [("$", json_text.parse_first_value(text))]
+    found, todo = set(), [("$", parse_first_value(text))]
     while todo:
         parent, value = todo.pop()
-        if isinstance(value, json_text._Object):
+        if isinstance(value, _Object):
             for key, member in value:
                 path = f"{parent}.{key}"
                 found.add((path, json_type(member)))
