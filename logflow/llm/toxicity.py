@@ -69,7 +69,7 @@ class Lexicon(dict):
         Bit i of a state says that i characters of the word are read; one state has no edit, the
         other has one.
         """
-        if (word[0], len(word)) not in self.lengths:
+        if (word[:1], len(word)) not in self.lengths:
             return False
         places: dict[str, int] = {}
         for i, char in enumerate(word):
