@@ -3,27 +3,25 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Methods are hashed into this many features, so no list of methods is
-# gathered on the driver, whatever the method vocabulary.
-METHOD_FEATURES = 32
+# Methods are hashed into this many sparse features, so no list of methods is gathered
+# and different methods hardly ever share one.
+METHOD_FEATURES = 1 << 18
 
 
 def request_mix(requests: DataFrame, features: int = METHOD_FEATURES) -> DataFrame:
-    """Per ``msisdn``: a vector of the shares of its requests per hashed method."""
+    """Per ``msisdn``: a sparse vector of the shares of its requests per hashed method."""
     bucket = F.pmod(F.xxhash64(F.coalesce(F.col("method"), F.lit(""))), F.lit(features))
     per_bucket = requests.where(F.col("msisdn").isNotNull()) \
-        .groupBy("msisdn", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("msisdn", bucket.cast("int").alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
     per_number = per_bucket.groupBy("msisdn").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("bucket").cast("int"), "n"))).alias("m"),
-        F.sum("n").alias("total"))
-    shares = F.transform(F.sequence(F.lit(0), F.lit(features - 1)),
-                         lambda i: F.coalesce(F.col("m")[i], F.lit(0)).cast("double")
-                         / F.col("total"))
-    return per_number.select("msisdn", "total", array_to_vector(shares).alias("features"))
+        F.array_sort(F.collect_list(F.struct("bucket", "n"))).alias("counts"), F.sum("n").alias("total"))
+    shares = F.udf(lambda counts, total: Vectors.sparse(
+        features, [c[0] for c in counts], [c[1] / total for c in counts]), VectorUDT())
+    return per_number.select("msisdn", "total", shares("counts", "total").alias("features"))
 
 
 def cluster_subscribers(requests: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

@@ -199,4 +199,4 @@ def log_event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_work_dir(spark, "log-events")
     events = C.log_events(load_table(spark, tables_dir, LOG_LINES))
     events.withColumn("day", F.to_date("logged_at")).write.partitionBy("day").parquet(out)
-    return spark.read.schema(events.schema).parquet(out)
+    return spark.read.schema(events.schema).parquet(out).select(events.columns)

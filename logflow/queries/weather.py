@@ -127,4 +127,4 @@ def observation_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     found.where(F.col("observed_at").isNull()).write.parquet(f"{out}/quarantine")
     found.where(F.col("observed_at").isNotNull()).withColumn("year", F.year("observed_at")) \
         .write.partitionBy("year").parquet(f"{out}/observations")
-    return spark.read.schema(found.schema).parquet(f"{out}/observations")
+    return spark.read.schema(found.schema).parquet(f"{out}/observations").select(found.columns)

@@ -47,13 +47,18 @@ def _log_fields(spark, source_dir, max_files):
     return M.message_fields(_source(spark, source_dir, LOG_LINES_SCHEMA, max_files))
 
 
+def _first_seen(fields: DataFrame) -> DataFrame:
+    """Messages not seen before. The state keeps the SHA-256 of each text, not the text."""
+    return fields.select(M.MESSAGE, M.MESSAGE_ID, F.sha2(M.MESSAGE, 256).alias("digest")) \
+        .dropDuplicates(["digest"])
+
+
 # Extraction: newly seen distinct messages appended to a text folder.
 
 def start_extract_messages(spark: SparkSession, source_dir: str, state_dir: str,
                            max_files_per_trigger: int = 1, available_now: bool = True,
                            interval: str = "1 minute") -> StreamingQuery:
-    fresh = _log_fields(spark, source_dir, max_files_per_trigger).select(M.MESSAGE) \
-        .dropDuplicates([M.MESSAGE])
+    fresh = _first_seen(_log_fields(spark, source_dir, max_files_per_trigger)).select(M.MESSAGE)
     writer = fresh.writeStream.format("text").outputMode("append") \
         .option("path", f"{state_dir}/messages") \
         .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -72,8 +77,7 @@ def run_extract_messages(spark: SparkSession, source_dir: str, state_dir: str,
 
 def start_message_id_counts(spark, source_dir, state_dir, max_files_per_trigger=1,
                             available_now=True, interval="1 minute") -> StreamingQuery:
-    counts = _log_fields(spark, source_dir, max_files_per_trigger) \
-        .select(M.MESSAGE, M.MESSAGE_ID).dropDuplicates([M.MESSAGE]) \
+    counts = _first_seen(_log_fields(spark, source_dir, max_files_per_trigger)) \
         .groupBy(M.MESSAGE_ID).agg(F.count(F.lit(1)).alias("n"))
     return _changelog_query(counts, state_dir, "counts", available_now, interval)
 

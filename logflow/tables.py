@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LOG_LINES = "rpc_log_lines"
 MESSAGE_DUMP = "rpc_message_dump"
@@ -42,7 +43,7 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
     """The Parquet table at ``path``, or an empty frame of ``schema`` before it is first written."""
     if has_data(path):
         # The stated schema keeps partition keys such as 007 as they are written.
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
     return spark.createDataFrame([], schema)
 
 
