@@ -9,12 +9,13 @@ from logflow.llm.words import keyed, split_words, word_blocks
 from logflow.tables import stage
 
 BLOCK_WORDS = 256
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 << 20
 
 
 def _small(df: DataFrame) -> DataFrame:
-    """``df``, to be broadcast if it has at most :data:`BROADCAST_ROWS` rows of a few words."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    """``df``, to be broadcast if its rows, written as JSON, take at most :data:`BROADCAST_BYTES`."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
 def test_phrases(items: DataFrame, window: int, id_col: str = "item_id", text_col: str = "text") -> DataFrame:

@@ -184,13 +184,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", m
 
     The rows are those with the smallest hash of their id, so the same tables give the same
     model. Half of them teach the lexicon and the other half the weights; with few rows,
-    all teach both. Without any labelled row every score is one half.
+    all teach both. An id that repeats counts once, with its largest label and its smallest text.
+    Without any labelled row every score is one half.
     """
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()) \
-        .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")) \
+        .groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("int")).alias("label")) \
         .orderBy(F.xxhash64("id"), "id").limit(max_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "id").select("id", "text", "label").toPandas() \
+    sample = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text")).toPandas() \
         .sort_values(["id", "text"], ignore_index=True)
     toxic = sample["label"].to_numpy(dtype=float)
     first = np.arange(len(sample)) % 2 == 0 if len(sample) >= 2_000 else np.ones(len(sample), dtype=bool)
