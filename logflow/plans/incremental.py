@@ -8,11 +8,14 @@ that failed half way is simply written again. A ledger of finished batches is
 appended only after a batch's data is complete; a batch found in the ledger is
 skipped, so running it again changes nothing. Only batch keys (folder names)
 are listed on the driver; the data never leaves the executors.
+
+What earlier batches held is remembered by SHA-256, so a new batch is compared with
+a column of 32 bytes a message and never with stored texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.operators import images as I
@@ -20,7 +23,14 @@ from logflow.operators import messages as M
 from logflow.operators import weather as W
 from logflow.plans import log_jobs as J
 from logflow.sinks.binary import filesystem_for, read_binary_files, write_binary_files
-from logflow.tables import has_data, read_parquet_or_empty
+from logflow.tables import dropping_staged, has_data, read_parquet_or_empty, stage
+
+
+DIGEST = "digest"
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(M.MESSAGE, 256)).alias(DIGEST)
 
 
 class BatchLedger:
@@ -92,9 +102,11 @@ def extract_messages_incremental(spark: SparkSession, batches_dir: str,
     for day in batch_keys(batches_dir):
         if day in finished:
             continue
-        new = J.extract_messages(read_batch(spark, batches_dir, day))
-        stored = _stored(spark, table, "message string", except_batch=day)
-        _store_partition(not_stored(new, stored, M.MESSAGE), table, day)
+        stored = _stored(spark, table, "digest binary", except_batch=day)
+        with dropping_staged(spark):
+            new = stage(J.extract_messages(read_batch(spark, batches_dir, day)).select(M.MESSAGE, _digest()),
+                        "batch-messages")
+            _store_partition(not_stored(new, stored, DIGEST), table, day)
         ledger.record(day)
     return _read_or_empty(spark, table, "message string")
 
@@ -102,7 +114,7 @@ def extract_messages_incremental(spark: SparkSession, batches_dir: str,
 def message_id_counts_upsert(spark: SparkSession, batches_dir: str, state_dir: str) -> DataFrame:
     """Keep ``message_id, n`` current batch by batch; a text seen before is not counted again.
 
-    Each day stores the messages it saw first (``seen``) and its count deltas
+    Each day stores the digests of messages it saw first (``seen``) and its count deltas
     (``deltas``); the table is the sum of the deltas per id, merged on read, so
     a day costs work in proportion to that day only.
     """
@@ -113,10 +125,10 @@ def message_id_counts_upsert(spark: SparkSession, batches_dir: str, state_dir: s
         if day in finished:
             continue
         lines = read_batch(spark, batches_dir, day)
-        new = J.extracted_with_fields(lines).select(M.MESSAGE, M.MESSAGE_ID)
-        seen = _stored(spark, seen_table, "message string, message_id string", except_batch=day)
-        first_seen = not_stored(new, seen, M.MESSAGE)
-        _store_partition(first_seen, seen_table, day)
+        seen = _stored(spark, seen_table, "digest binary", except_batch=day)
+        with dropping_staged(spark):
+            new = stage(M.message_fields(lines).select(_digest(), M.MESSAGE_ID).distinct(), "batch-digests")
+            _store_partition(not_stored(new, seen, DIGEST), seen_table, day)
         fresh = spark.read.parquet(f"{seen_table}/batch={day}")
         _store_partition(M.count_message_ids(fresh), delta_table, day)
         ledger.record(day)
@@ -147,8 +159,9 @@ def max_temperature_upsert(spark: SparkSession, batches_dir: str, state_dir: str
 def image_export_incremental(spark: SparkSession, batches_dir: str, state_dir: str) -> DataFrame:
     """Export images of each batch's new messages once; return ``message_sha256, n_bytes, sha256``.
 
-    Exported message digests are remembered in ``state_dir/exported``; files go
-    to ``state_dir/files/images`` named after the message digest.
+    Digests of exported messages are remembered in ``state_dir/exported``; files go
+    to ``state_dir/files/images`` named after the message digest. A batch is parsed once: its
+    images are kept in the work folder until they are written and recorded.
     """
     ledger = BatchLedger(spark, state_dir)
     exported = f"{state_dir}/exported"
@@ -156,16 +169,17 @@ def image_export_incremental(spark: SparkSession, batches_dir: str, state_dir: s
     for day in batch_keys(batches_dir):
         if day in finished:
             continue
-        messages = J.extract_messages(read_batch(spark, batches_dir, day)) \
-            .withColumn("message_sha256", F.sha2(F.col(M.MESSAGE), 256))
         before = _stored(spark, exported, "message_sha256 string", except_batch=day)
-        new = not_stored(messages, before, "message_sha256")
-        images = I.drop_empty_images(I.decode_images(new)).select(
-            "message_sha256",
-            F.concat(F.lit("image-"), F.col("message_sha256"), F.lit(".jpg")).alias("name"),
-            I.CONTENT)
-        write_binary_files(images, f"{state_dir}/files", subdir="images", mode="append")
-        _store_partition(new.select("message_sha256"), exported, day)
+        fields = M.message_fields(read_batch(spark, batches_dir, day), extra={"encoded": I.encoded_image}) \
+            .select(F.sha2(M.MESSAGE, 256).alias("message_sha256"), "encoded")
+        with dropping_staged(spark):
+            images = stage(I.drop_empty_images(I.decode_encoded(fields)).dropDuplicates(["message_sha256"]),
+                           "batch-images")
+            new = not_stored(images, before, "message_sha256") \
+                .withColumn("name", F.concat(F.lit("image-"), F.col("message_sha256"), F.lit(".jpg")))
+            write_binary_files(new.select("message_sha256", "name", I.CONTENT), f"{state_dir}/files",
+                               subdir="images", mode="append")
+            _store_partition(new.select("message_sha256"), exported, day)
         ledger.record(day)
     if not has_data(f"{state_dir}/files/images"):
         return spark.createDataFrame([], "message_sha256 string, n_bytes bigint, sha256 string")

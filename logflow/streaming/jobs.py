@@ -10,9 +10,13 @@ return the running query for continuous operation.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logflow.operators import messages as M
 from logflow.operators import weather as W
@@ -33,11 +37,11 @@ def _await(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _changelog_query(updates: DataFrame, state_dir: str, name: str, available_now: bool,
-                     interval: str) -> StreamingQuery:
+def _changelog_query(updates: DataFrame, state_dir: str, name: str, keys: list[str],
+                     available_now: bool, interval: str) -> StreamingQuery:
     writer = updates.writeStream.outputMode("update") \
         .option("checkpointLocation", f"{state_dir}/checkpoint") \
-        .foreachBatch(append_batch(f"{state_dir}/{name}"))
+        .foreachBatch(append_batch(f"{state_dir}/{name}", keys))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)
     return writer.start()
@@ -79,7 +83,7 @@ def start_message_id_counts(spark, source_dir, state_dir, max_files_per_trigger=
                             available_now=True, interval="1 minute") -> StreamingQuery:
     counts = _first_seen(_log_fields(spark, source_dir, max_files_per_trigger)) \
         .groupBy(M.MESSAGE_ID).agg(F.count(F.lit(1)).alias("n"))
-    return _changelog_query(counts, state_dir, "counts", available_now, interval)
+    return _changelog_query(counts, state_dir, "counts", [M.MESSAGE_ID], available_now, interval)
 
 
 def run_message_id_counts(spark, source_dir, state_dir, max_files_per_trigger=1) -> DataFrame:
@@ -97,7 +101,7 @@ def start_dedupe_messages(spark, source_dir, state_dir, max_files_per_trigger=1,
     kept = fields.groupBy(M.DIRECTION, M.MESSAGE_ID) \
         .agg(F.min(F.struct(M.MESSAGE, M.MSISDN)).alias("kept")) \
         .select(M.DIRECTION, M.MESSAGE_ID, "kept.message", "kept.msisdn")
-    return _changelog_query(kept, state_dir, "deduped", available_now, interval)
+    return _changelog_query(kept, state_dir, "deduped", [M.DIRECTION, M.MESSAGE_ID], available_now, interval)
 
 
 def _deduped(spark, state_dir) -> DataFrame:
@@ -111,61 +115,50 @@ def run_dedupe_messages(spark, source_dir, state_dir, max_files_per_trigger=1) -
     return _deduped(spark, state_dir).select(M.DIRECTION, M.MESSAGE_ID, M.MESSAGE)
 
 
-def _count_deltas(updates: DataFrame, history: DataFrame | None) -> DataFrame:
-    """Per-number count changes caused by one batch of dedup updates.
+def _winner_changes():
+    """A stateful function that keeps the smallest request text of a call, with its number.
 
-    Each updated call adds one to its new winner's number and takes one from
-    the number of the text it displaced. The displaced texts are looked up by a
-    null-safe semi-join of the history against the batch's keys, which adaptive
-    execution can broadcast, so the history is scanned but not shuffled.
+    When a smaller text arrives, it emits +1 for the new text's number and -1 for the old one's.
     """
-    def side(df, sign):
-        return df.where((F.col(M.DIRECTION) == "IN") & F.col(M.MSISDN).isNotNull()) \
-            .select(M.MSISDN, F.lit(sign).alias("d"))
-
-    changes = side(updates, 1)
-    if history is not None:
-        keys = updates.select(F.col(M.DIRECTION).alias("_k_direction"),
-                              F.col(M.MESSAGE_ID).alias("_k_id"))
-        same_key = (F.col(M.DIRECTION) == F.col("_k_direction")) \
-            & F.col(M.MESSAGE_ID).eqNullSafe(F.col("_k_id"))
-        touched = history.join(keys, same_key, "left_semi")
-        previous = touched.groupBy(M.DIRECTION, M.MESSAGE_ID).agg(
-            F.max_by(F.col(M.MSISDN), F.col("batch_id")).alias(M.MSISDN))
-        changes = changes.unionByName(side(previous, -1))
-    return changes.groupBy(M.MSISDN).agg(F.sum("d").cast("bigint").alias("n"))
-
-
-def _subscriber_batch(state_dir: str):
-    deduped, deltas = f"{state_dir}/deduped", f"{state_dir}/msisdn_deltas"
-
+    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        old = state.get if state.exists else None
+        best = old
+        for part in parts:
+            for text, number in zip(part["message"], part["msisdn"]):
+                if best is None or text < best[0]:
+                    best = (text, number)
+        if best is not old:
+            state.update(best)
+            changes = [(best[1], 1)] + ([(old[1], -1)] if old else [])
+            yield pd.DataFrame([c for c in changes if c[0] is not None], columns=["msisdn", "d"])
+
+    return update
+
+
+def _store_deltas(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{deduped}/batch_id={batch_id}")
-        updates = spark.read.parquet(f"{deduped}/batch_id={batch_id}")
-        log = spark.read.parquet(deduped)
-        history = log.where(F.col("batch_id") < batch_id)
-        _count_deltas(updates, history).write.mode("overwrite") \
-            .parquet(f"{deltas}/batch_id={batch_id}")
+        batch.groupBy(M.MSISDN).agg(F.sum("d").alias("n")).where(F.col("n") != 0) \
+            .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     return write
 
 
 def start_subscriber_report(spark, source_dir, state_dir, max_files_per_trigger=1,
                             available_now=True, interval="1 minute") -> StreamingQuery:
-    """Dedup per call as a streaming aggregate, plus per-number count deltas per batch.
+    """Dedup of requests per call in the stream's state, and per-number count deltas per batch.
 
     A smaller text arriving later can move a call to another number; the batch
-    that sees it retracts the old number's count and adds the new one.
+    that sees it retracts the old number's count and adds the new one. The state holds
+    the text it displaces, so no batch reads what earlier ones wrote.
     """
-    fields = _log_fields(spark, source_dir, max_files_per_trigger) \
-        .where(F.col(M.DIRECTION).isNotNull())
-    kept = fields.groupBy(M.DIRECTION, M.MESSAGE_ID) \
-        .agg(F.min(F.struct(M.MESSAGE, M.MSISDN)).alias("kept")) \
-        .select(M.DIRECTION, M.MESSAGE_ID, "kept.message", "kept.msisdn")
-    writer = kept.writeStream.outputMode("update") \
+    requests = _log_fields(spark, source_dir, max_files_per_trigger) \
+        .where(F.col(M.DIRECTION) == "IN").select(M.MESSAGE_ID, M.MESSAGE, M.MSISDN)
+    changes = requests.groupBy(M.MESSAGE_ID).applyInPandasWithState(
+        _winner_changes(), "msisdn string, d bigint", "message string, msisdn string",
+        "update", GroupStateTimeout.NoTimeout)
+    writer = changes.writeStream.outputMode("update") \
         .option("checkpointLocation", f"{state_dir}/checkpoint") \
-        .foreachBatch(_subscriber_batch(state_dir))
+        .foreachBatch(_store_deltas(f"{state_dir}/msisdn_deltas"))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)
     return writer.start()
@@ -221,7 +214,7 @@ def start_max_temperature(spark, source_dir, state_dir, max_files_per_trigger=1,
     yearly = readings.groupBy("year").agg(
         F.max(F.when(valid, F.col("temperature"))).alias("max_temperature"),
         F.count_if(~W.well_formed()).alias("malformed"))
-    return _changelog_query(yearly, state_dir, "yearly", available_now, interval)
+    return _changelog_query(yearly, state_dir, "yearly", ["year"], available_now, interval)
 
 
 def _yearly(spark, state_dir) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -62,14 +65,27 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def drop_staged(spark: SparkSession) -> None:
-    """Remove the tables that :func:`stage` wrote in this run, once nothing reads them any more."""
+def drop_staged(spark: SparkSession, keep: int = 0) -> None:
+    """Remove the tables that :func:`stage` wrote in this run, but for the first ``keep``.
+
+    Nothing may read them any more.
+    """
     jvm = spark._jvm
-    while _staged:
+    while len(_staged) > keep:
         path = jvm.org.apache.hadoop.fs.Path(_staged.pop())
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def dropping_staged(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged inside the block when it ends."""
+    before = len(_staged)
+    try:
+        yield
+    finally:
+        drop_staged(spark, keep=before)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 

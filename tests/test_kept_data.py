@@ -91,3 +91,13 @@ def test_late_batch_still_counts(spark, scratch):
         lines(spark, record(temperature)).write.parquet(f"{scratch}/in/batch={key}")
         found = incremental.max_temperature_upsert(spark, f"{scratch}/in", f"{scratch}/state")
     assert [tuple(r) for r in found.collect()] == [("1950", 99)]
+
+
+def test_batches_share_messages_and_images(spark, scratch):
+    image = 'in {"payload":{"id":"a","params":{"image":{"encoded":"aGk="}}}}'
+    lines(spark, image, image, 'in {"payload":{"id":null,"params":{}}}').write.parquet(f"{scratch}/in/batch=1")
+    lines(spark, image, 'in {"payload":{"id":"a","params":{}}}').write.parquet(f"{scratch}/in/batch=2")
+    assert incremental.extract_messages_incremental(spark, f"{scratch}/in", f"{scratch}/m").count() == 3
+    counts = incremental.message_id_counts_upsert(spark, f"{scratch}/in", f"{scratch}/c").collect()
+    assert {(r.message_id, r.n) for r in counts} == {("a", 2), (None, 1)}
+    assert [r.n_bytes for r in incremental.image_export_incremental(spark, f"{scratch}/in", f"{scratch}/i").collect()] == [2]

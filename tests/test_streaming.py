@@ -3,6 +3,7 @@
 import datetime
 
 from logflow.streaming import jobs as S
+from logflow.streaming.changelog import append_batch, latest
 from logflow.tables import LOG_LINES_SCHEMA
 
 
@@ -46,3 +47,16 @@ def test_dedupe_stream_takes_smaller_text_arriving_later(spark, tmp_path):
     extracted = S.run_extract_messages(spark, source, str(tmp_path / "extract"))
     assert extracted.count() == 2
     assert S.run_extract_messages(spark, source, str(tmp_path / "extract")).count() == 2
+
+
+def test_changelog_reads_from_its_last_snapshot(spark, tmp_path):
+    table, schema = str(tmp_path / "log"), "k string, n int"
+    write = append_batch(table, ["k"], snapshot_every=2)
+    for batch_id, rows in enumerate([[("a", 1), (None, 1)], [("b", 1)], [("a", 2)], [("b", 3)], [("c", 4)]]):
+        write(spark.createDataFrame(rows, schema), batch_id)
+    write(spark.createDataFrame([("c", 5)], schema), 4)  # replayed after a failure
+    assert (tmp_path / "log-snapshots" / "before=4" / "_SUCCESS").exists()
+    # Batches before the snapshot no longer matter.
+    spark.createDataFrame([("a", 99)], schema).write.mode("overwrite").parquet(f"{table}/batch_id=1")
+    found = latest(spark, table, ["k"], ["n"], schema).collect()
+    assert {(r.k, r.n) for r in found} == {("a", 2), ("b", 3), ("c", 5), (None, 1)}
