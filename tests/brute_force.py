@@ -3,11 +3,58 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter, defaultdict
 
-from logflow.functions.json_text import canonical_json, member_text
-
 MARKER = '{"payload":'
+TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|[^"\s]+')
+
+
+def _no_repeats(pairs):
+    if len(dict(pairs)) < len(pairs):
+        raise ValueError("repeated key")
+    return dict(pairs)
+
+
+def _no_constant(name):
+    raise ValueError(name)
+
+
+STRICT = json.JSONDecoder(object_pairs_hook=_no_repeats, parse_constant=_no_constant, parse_int=str)
+
+
+def _respelled(token):
+    """A string with only the escapes it needs; half of a surrogate pair stays escaped."""
+    if not token.startswith('"'):
+        return token
+    text = json.dumps(json.loads(token), ensure_ascii=False)
+    return "".join(f"\\u{ord(c):04x}" if "\ud800" <= c <= "\udfff" else c for c in text)
+
+
+def canonical_json(text, require_object=True):
+    """The first JSON value of ``text``, token by token without the space between; None if malformed."""
+    text = text.lstrip(" \t\n\r")
+    try:
+        value, end = STRICT.raw_decode(text)
+    except ValueError:
+        return None
+    if require_object and not isinstance(value, dict):
+        return None
+    return "".join(map(_respelled, TOKEN.findall(text[:end])))
+
+
+def member_text(text, path):
+    """The member at ``path`` of compact JSON, cut out as written; strings without quotes, null as None."""
+    for name in path:
+        found, at = "null", 1
+        while text[0] == "{" and text[at] != "}":
+            key, at = STRICT.raw_decode(text, at)
+            end = STRICT.raw_decode(text, at + 1)[1]
+            if key == name:
+                found = text[at + 1:end]
+            at = end + (text[end] == ",")
+        text = found
+    return json.loads(text) if text[0] == '"' else None if text == "null" else text
 
 
 def candidate(line: str) -> str | None:

@@ -5,9 +5,9 @@ from collections import Counter
 
 import pytest
 
-from logflow.functions.json_text import canonical_json, member_text
 from logflow.queries import dump
 from tests import brute_force as bf
+from tests.brute_force import canonical_json, member_text
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

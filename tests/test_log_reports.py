@@ -133,7 +133,7 @@ def test_unparseable_and_daily(spark, tables):
 
     rows = _lines(spark, tables)
     marked = [c for c in (bf.candidate(l) for _, l in rows) if c is not None]
-    from logflow.functions.json_text import canonical_json
+    from tests.brute_force import canonical_json
     got = logs.count_unparseable_lines(spark, tables).collect()[0]
     assert (got.marked, got.malformed) == (len(marked),
                                            sum(canonical_json(c) is None for c in marked))
