@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from logflow.llm.components import connected_components
-from logflow.llm.words import WHITE_SPACE, split_words
+from logflow.llm.words import WHITE_SPACE, keyed, split_words
 from logflow.tables import stage
 
 LOW_BITS = 0x5555555555555555
@@ -93,7 +93,7 @@ def near_pairs(nodes: DataFrame, max_distance: int, spare_bands: int = 3) -> Dat
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, fingerprint, component)`` of every document: groups linked by close fingerprints.
+    """``(id, text_hash, fingerprint, component)`` of every document: groups linked by close fingerprints.
 
     Two documents are linked if their fingerprints differ in at most ``max_distance`` bits.
     ``component`` is the smallest id that can be reached over links. Documents with equal
@@ -101,9 +101,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3,
     of copies cost one row. Null and empty texts have fingerprint 0 and are linked like
     any other. Repeated rows stay; rows with a null id are given their group but never name it.
     """
-    words = docs.select(F.col(id_col).alias("id"),
-                        split_words(F.col(text_col), WHITE_SPACE).alias("words"))
-    marked = stage(words.select("id", fingerprint(F.col("words"), shingle).alias("fingerprint")),
+    words = keyed(docs, id_col, text_col) \
+        .select("id", "text_hash", split_words(F.col("text"), WHITE_SPACE).alias("words"))
+    marked = stage(words.select("id", "text_hash", fingerprint(F.col("words"), shingle).alias("fingerprint")),
                    "fingerprints")
     groups = stage(marked.where(F.col("id").isNotNull()).groupBy("fingerprint")
                    .agg(F.min("id").alias("node")), "fingerprint-groups")
@@ -111,4 +111,4 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3,
     groups = stage(groups.join(connected_components(pairs), "node", "left")
                    .select("fingerprint", F.coalesce("component", "node").alias("component")),
                    "fingerprint-components")
-    return marked.join(groups, "fingerprint", "left").select("id", "fingerprint", "component")
+    return marked.join(groups, "fingerprint", "left").select("id", "text_hash", "fingerprint", "component")

@@ -185,7 +185,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", m
     The rows are those with the smallest hash of their id, so the same tables give the same
     model. Half of them teach the lexicon and the other half the weights; with few rows,
     all teach both. An id that repeats counts once, with its largest label and its smallest text.
-    Without any labelled row every score is one half.
+    Without any toxic row nothing is known to be toxic, and every score is near 0.
     """
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()) \
         .groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("int")).alias("label")) \
@@ -194,6 +194,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", m
     sample = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text")).toPandas() \
         .sort_values(["id", "text"], ignore_index=True)
     toxic = sample["label"].to_numpy(dtype=float)
+    if not toxic.any():
+        return ToxicityModel([], np.array([-30.0, 0, 0, 0, 0, 0]))
     first = np.arange(len(sample)) % 2 == 0 if len(sample) >= 2_000 else np.ones(len(sample), dtype=bool)
     terms = learn_terms(sample["text"][first].tolist(), toxic[first])
     lexicon = Lexicon(terms)
