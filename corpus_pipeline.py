@@ -21,7 +21,9 @@ from logflow.tables import load_table, stage
 
 
 def _with_hash(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({"id": F.col("doc_id"), "text_hash": F.xxhash64(F.coalesce("text", F.lit("")))})
+    """``(id, text_hash, row)``: whole rows, packed so that no column of theirs clashes with what is joined."""
+    return docs.select(F.col("doc_id").alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
+                       F.struct("*").alias("row"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,25 +33,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    extra = near_duplicates(docs).where(F.col("id") != F.col("component")).select(F.col("id").alias("doc_id"))
-    return docs.join(extra.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of rows that repeat both id and text one stays. Rows that share only their id are told
+    apart by their text. A row without an id stays if no document with an id is like it.
+    """
+    texts = stage(near_duplicates(docs).groupBy("id", "text_hash")
+                  .agg(F.min("component").alias("component"), F.count("*").alias("n_rows")), "near-copies")
+    stays = F.col("id").eqNullSafe(F.col("component"))
+    repeated = texts.where(stays & (F.col("n_rows") > 1))
+    rows = _with_hash(docs)
+    single = join_found(rows, texts.where(~stays | (F.col("n_rows") > 1))).where(F.col("n_rows").isNull())
+    one_of_each = join_found(rows, repeated).where(F.col("n_rows").isNotNull()).dropDuplicates(["id", "text_hash"])
+    return single.select("row.*").unionByName(one_of_each.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten or more words in a row of a benchmark item."""
     found = contaminated_documents(find_phrases(docs, load_table(spark, tables_dir, "benchmark")))
     return join_found(_with_hash(docs), found.where(F.col("n_hit") > 0)) \
-        .where(F.col("n_hit").isNull()).select(docs.columns)
+        .where(F.col("n_hit").isNull()).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put a mask in place of every secret; all documents stay."""
-    found = join_found(_with_hash(docs), scan_secrets(docs))
-    text = F.when(F.col("spans").isNotNull(), redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    n_chars = F.when(F.col("spans").isNotNull(), F.char_length("text")).otherwise(F.col("n_chars"))
-    return found.withColumn("text", text) \
-        .withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    found = join_found(_with_hash(docs), scan_secrets(docs)) \
+        .withColumn("text", F.when(F.col("spans").isNotNull(), redact(F.col("row.text"), F.col("spans"))))
+    n_chars = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    changed = {"text": F.coalesce("text", "row.text"), "n_chars": F.coalesce(n_chars, "row.n_chars")}
+    return found.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
