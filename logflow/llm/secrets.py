@@ -19,7 +19,9 @@ STRONG = {
 PARTS = {
     "identifier": r"""AKIA[A-Z0-9]+|(?i:client_?id|account|user(?:name)?|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""",
     "endpoint": r"""[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s"'<>]+""",
-    "weak": r"""(?i:pwd|pass|passphrase|credential|auth|key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=!@#$%^&*-]{6,}""",
+    # Up to three names in a row, as in "credential: password: ...", so that the last one is not taken for the value.
+    "weak": r"""(?:(?i:password|passwd|secret|token|pwd|pass|passphrase|credential|auth|(?:api_?)?key)["']?\x20*[:=]\x20*["']?){1,3}"""
+            r"""[A-Za-z0-9+/_.=!@#$%^&*-]{6,}""",
 }
 LINKED = "linked"
 SCOPE = 400
@@ -96,13 +98,17 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``(id, text_hash, spans)`` of the documents that hold secrets, one row per id and text.
 
     ``spans`` are ``(start, rank, end, kind)`` in order of their start, then of their kind:
-    those of :data:`STRONG`, then weak secrets whose identifier and endpoint stand near them.
-    Null and empty texts hold none.
+    those of :data:`STRONG`, then weak secrets whose identifier and endpoint stand near them,
+    unless a strong one covers them. Null and empty texts hold none.
     """
     matches = stage(find_matches(docs, id_col, text_col), "secret-matches")
     kinds = [*STRONG, LINKED]
     spans = matches.where(F.col("kind").isin(*STRONG)).unionByName(link_parts(matches, scope)) \
         .withColumn("rank", F.array_position(F.array(*map(F.lit, kinds)), F.col("kind")))
+    up_to_start = Window.partitionBy("id", "text_hash").orderBy("start")
+    covered = F.max(F.when(F.col("kind") != LINKED, F.col("end"))).over(up_to_start) >= F.col("end")
+    spans = spans.withColumn("covered", F.coalesce(covered, F.lit(False))) \
+        .where((F.col("kind") != LINKED) | ~F.col("covered"))
     return spans.groupBy("id", "text_hash").agg(
         F.array_sort(F.collect_set(F.struct("start", "rank", "end", "kind"))).alias("spans"))
 
