@@ -62,18 +62,18 @@ def format_call(call_id: str, name: str | None, arguments: str | None, result: s
 
 
 def _levels(calls: DataFrame, needs: DataFrame) -> DataFrame:
-    """``(conv_id, call_id, level)``: calls that need nothing are 0, others one above what they need.
+    """``(conv_id, place, level)``: calls that need nothing are 0, others one above what they need.
 
     One round for each level. Calls on a circle, or behind one, get no level.
     """
-    placed = calls.join(needs, ["conv_id", "call_id"], "left_anti") \
-        .select("conv_id", "call_id", F.lit(0).alias("level"))
+    placed = calls.join(needs, ["conv_id", "place"], "left_anti") \
+        .select("conv_id", "place", F.lit(0).alias("level"))
     open_needs, level = needs, 0
     while True:
-        latest = placed.where(F.col("level") == level).select("conv_id", F.col("call_id").alias("needed"))
+        latest = placed.where(F.col("level") == level).select("conv_id", F.col("place").alias("needed"))
         left = stage(open_needs.join(latest, ["conv_id", "needed"], "left_anti"), "open-references")
-        freed = stage(open_needs.select("conv_id", "call_id").distinct()
-                      .join(left, ["conv_id", "call_id"], "left_anti"), "freed-calls")
+        freed = stage(open_needs.select("conv_id", "place").distinct()
+                      .join(left, ["conv_id", "place"], "left_anti"), "freed-calls")
         if freed.isEmpty():
             return placed
         level += 1
@@ -81,16 +81,50 @@ def _levels(calls: DataFrame, needs: DataFrame) -> DataFrame:
         open_needs = left
 
 
+def _references(calls: DataFrame) -> DataFrame:
+    """``(conv_id, place, needed)``: the places of the calls whose results each call's arguments name."""
+    named = calls.select("conv_id", "place", F.explode(F.array_distinct(
+        F.regexp_extract_all("call.arguments", F.lit(REFERENCE), F.lit(1)))).alias("call_id"))
+    # A call that names its own id stands ahead of itself here, so it means an earlier call if there is one.
+    both = calls.select("conv_id", "call_id", "place", F.col("place").alias("target")) \
+        .unionByName(named.withColumn("target", F.lit(None).cast("int")))
+    same_id = Window.partitionBy("conv_id", "call_id")
+    ahead = same_id.orderBy("place", F.asc_nulls_first("target")).rowsBetween(Window.unboundedPreceding, 0)
+    needed = F.coalesce(F.last("target", ignorenulls=True).over(ahead), F.min("target").over(same_id))
+    return both.withColumn("needed", needed).where(F.col("target").isNull() & F.col("needed").isNotNull()) \
+        .select("conv_id", "place", "needed")
+
+
+def _answers(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """``(conv_id, place, answer)``: the result of each call that has one."""
+    same_turn = Window.partitionBy("conv_id", "call_id", "call.turn")
+    uses = calls.select("conv_id", "call_id", "place", F.col("call.turn").alias("turn"),
+                        F.min("place").over(same_turn).alias("use"),
+                        F.row_number().over(same_turn.orderBy("place")).alias("nth"))
+    starts = uses.where(F.col("nth") == 1).select("conv_id", "call_id", "turn", "use")
+    before = Window.partitionBy("conv_id", "call_id").orderBy("turn", F.col("answer").isNotNull()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    in_use = Window.partitionBy("conv_id", "use").orderBy("turn", "answer.content")
+    given = results.unionByName(starts, allowMissingColumns=True) \
+        .withColumn("use", F.last("use", ignorenulls=True).over(before)) \
+        .where(F.col("answer").isNotNull() & F.col("use").isNotNull()) \
+        .select("conv_id", "use", "answer", F.row_number().over(in_use).alias("nth"))
+    return uses.join(given, ["conv_id", "use", "nth"]).select("conv_id", "place", "answer")
+
+
 def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Any]) -> DataFrame:
     """One row per tool call: ``(conv_id, position, call_id, status, errors, json)``.
 
     ``messages`` has ``(conv_id, turn, role, text)``. An assistant's text may be a JSON object with
     ``tool_calls`` (each with id, name and arguments); a tool's text has ``tool_call_id`` and
-    ``content``. Other texts, null or not JSON, hold no call. Calls and results are joined on
-    conversation and id. Where an id repeats in a conversation, the first call and the first
-    result count.
+    ``content``. Other texts, null or not JSON, hold no call.
+
+    Ids may repeat in a conversation. The result of a call is the first one with its id in the same
+    turn or later, before a later turn uses the id again. Calls that share id and turn take the
+    results that follow in turn.
 
-    An argument ``"$other-id"`` stands for the result of another call. ``position`` puts every call
+    An argument ``"$other-id"`` stands for the result of another call: the last one with that id
+    ahead of it, or else the first one behind. ``position`` puts every call
     behind those it needs, then keeps the order of turns. ``status`` is ``circular`` for calls that
     wait for themselves, which come last, ``invalid`` if the arguments break the tool's schema in
     ``schemas``, ``unanswered`` without a result, else ``linked``.
@@ -99,20 +133,18 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Any]) -> DataFram
     calls = parsed.where(F.col("role") == "assistant") \
         .select("conv_id", "turn", F.posexplode(F.from_json("text", CALLS)["tool_calls"]).alias("nth", "call")) \
         .where(F.col("call.id").isNotNull()) \
-        .groupBy("conv_id", F.col("call.id").alias("call_id")) \
-        .agg(F.min(F.struct("turn", "nth", "call.name", "call.arguments")).alias("call"))
-    calls = stage(calls, "tool-calls")
-    answers = parsed.where(F.col("role") == "tool") \
+        .select("conv_id", F.col("call.id").alias("call_id"),
+                F.struct("turn", "nth", "call.name", "call.arguments").alias("call"))
+    in_order = Window.partitionBy("conv_id").orderBy("call.turn", "call.nth", "call_id", "call")
+    calls = stage(calls.withColumn("place", F.row_number().over(in_order)), "tool-calls")
+    results = parsed.where(F.col("role") == "tool") \
         .select("conv_id", "turn", F.from_json("text", RESULT).alias("answer")) \
-        .groupBy("conv_id", F.col("answer.tool_call_id").alias("call_id")) \
-        .agg(F.min(F.struct("turn", "answer.content")).alias("answer"))
-    needs = calls.select("conv_id", "call_id", F.explode(F.array_distinct(
-        F.regexp_extract_all("call.arguments", F.lit(REFERENCE), F.lit(1)))).alias("needed")) \
-        .join(calls.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_semi")
-    levels = _levels(calls, stage(needs, "references"))
-    order = Window.partitionBy("conv_id").orderBy(
-        F.asc_nulls_last("level"), "call.turn", "call.nth", "call_id")
-    linked = calls.join(levels, ["conv_id", "call_id"], "left").join(answers, ["conv_id", "call_id"], "left") \
+        .where(F.col("answer.tool_call_id").isNotNull()) \
+        .select("conv_id", F.col("answer.tool_call_id").alias("call_id"), "turn", "answer")
+    levels = _levels(calls, stage(_references(calls), "references"))
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("level"), "place")
+    linked = calls.join(levels, ["conv_id", "place"], "left") \
+        .join(_answers(calls, results), ["conv_id", "place"], "left") \
         .withColumn("position", F.row_number().over(order))
 
     @F.pandas_udf("errors array<string>, json string")
