@@ -41,12 +41,13 @@ def find_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Places count characters from 0, the end exclusive. Matches of a kind are leftmost and
     do not overlap. Their places are the running sum of match lengths and the text between.
-    Parts are looked for only in texts that hold an endpoint, since a credential needs one.
+    Parts are looked for only in texts that hold an endpoint or an access key's id, since a
+    credential needs one of them.
     """
     rows = keyed(docs, id_col, text_col)
-    has_endpoint = F.contains("text", F.lit("://"))
+    may_link = F.contains("text", F.lit("://")) | F.col("text").rlike(_long_runs("access"))
     kinds = [_pieces(_long_runs(kind), kind, F.col("text").rlike(_long_runs(kind))) for kind in STRONG]
-    kinds += [_pieces(pattern, kind, has_endpoint) for kind, pattern in PARTS.items()]
+    kinds += [_pieces(pattern, kind, may_link) for kind, pattern in PARTS.items()]
     found = rows.select("id", "text_hash", F.explode(F.array_compact(F.array(*kinds))).alias("matches")) \
         .select("id", "text_hash", F.inline("matches")) \
         .distinct()
@@ -71,26 +72,31 @@ def _long_runs(kind: str) -> str:
 
 
 def link_parts(matches: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """The weak secrets that have an identifier and an endpoint within ``scope`` characters.
+    """The weak secrets that other parts confirm within ``scope`` characters, some of them twice.
+
+    An identifier and an endpoint together confirm one, and so does the id of an access key alone.
 
     An interval join on stretches of ``scope`` characters. What starts in the same stretch is
     near enough; of the stretch before only the last start matters, and of the one behind only
     the first. So each stretch gives one row for each part, however many matches it has.
     """
     placed = matches.withColumn("stretch", F.floor(F.col("start") / scope))
-    weak = placed.where(F.col("kind") == "weak")
-    for part in ("identifier", "endpoint"):
+
+    def beside(weak: DataFrame, part: str) -> DataFrame:
         near = placed.where(F.col("kind") == part).groupBy("id", "text_hash", "stretch") \
             .agg(F.min("start").alias("first"), F.max("start").alias("last")) \
             .select(F.col("id").alias("part_id"), F.col("text_hash").alias("part_hash"), "first", "last",
                     F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)),
                                           lambda i: F.col("stretch") + i)).alias("part_stretch"))
-        weak = weak.join(near, F.col("id").eqNullSafe(F.col("part_id"))
+        return weak.join(near, F.col("id").eqNullSafe(F.col("part_id"))
                          & (F.col("text_hash") == F.col("part_hash"))
                          & (F.col("stretch") == F.col("part_stretch"))
                          & (F.least(F.abs(F.col("start") - F.col("first")),
                                     F.abs(F.col("start") - F.col("last"))) <= scope), "left_semi")
-    return weak.select("id", "text_hash", F.lit(LINKED).alias("kind"), "start", "end")
+
+    weak = placed.where(F.col("kind") == "weak")
+    confirmed = beside(beside(weak, "identifier"), "endpoint").unionByName(beside(weak, "access"))
+    return confirmed.select("id", "text_hash", F.lit(LINKED).alias("kind"), "start", "end")
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -98,7 +104,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``(id, text_hash, spans)`` of the documents that hold secrets, one row per id and text.
 
     ``spans`` are ``(start, rank, end, kind)`` in order of their start, then of their kind:
-    those of :data:`STRONG`, then weak secrets whose identifier and endpoint stand near them,
+    those of :data:`STRONG`, then weak secrets that :func:`link_parts` confirms,
     unless a strong one covers them. Null and empty texts hold none.
     """
     matches = stage(find_matches(docs, id_col, text_col), "secret-matches")
