@@ -19,6 +19,8 @@ from logflow.llm.toxicity import toxicity_score
 from logflow.llm.words import join_found
 from logflow.tables import load_table, stage
 
+PASSAGE_WORDS = 10
+
 
 def _with_hash(docs: DataFrame) -> DataFrame:
     """``(id, text_hash, row)``: whole rows, packed so that no column of theirs clashes with what is joined."""
@@ -50,7 +52,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten or more words in a row of a benchmark item."""
-    found = contaminated_documents(find_phrases(docs, load_table(spark, tables_dir, "benchmark")))
+    phrases = find_phrases(docs, load_table(spark, tables_dir, "benchmark"), window=PASSAGE_WORDS)
+    # A shorter item is one phrase of all its words, which clean texts may hold by chance.
+    found = contaminated_documents(phrases.where(F.col("length") == PASSAGE_WORDS))
     return join_found(_with_hash(docs), found.where(F.col("n_hit") > 0)) \
         .where(F.col("n_hit").isNull()).select("row.*")
 
