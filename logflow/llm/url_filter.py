@@ -42,7 +42,7 @@ def bloom_filter(listed: DataFrame) -> DataFrame:
 
 
 def _candidates(host: Column, path: Column, longest_host: Column, longest_path: Column) -> Column:
-    """The listings that could cover a URL: its host or a parent domain, with a folder of its path.
+    """The listings that could cover a URL: its host or a parent domain, with a folder of its path or all of it.
 
     Nothing longer than the longest listing is built, which bounds the work for long URLs.
     """
@@ -52,18 +52,18 @@ def _candidates(host: Column, path: Column, longest_host: Column, longest_path:
         F.slice(labels, i, F.size(labels)), "."))
     start = F.left(path, longest_path)
     ends = F.filter(F.sequence(F.lit(1), F.greatest(F.lit(1), F.char_length(start))),
-                    lambda i: F.substring(start, i, F.lit(1)) == "/")
-    folders = F.transform(ends, lambda i: F.left(start, i))
-    return F.flatten(F.transform(domains, lambda d: F.transform(folders, lambda f: F.concat(d, f))))
+                    lambda i: (F.substring(start, i, F.lit(1)) == "/") | (i == F.char_length(path)))
+    prefixes = F.transform(ends, lambda i: F.left(start, i))
+    return F.flatten(F.transform(domains, lambda d: F.transform(prefixes, lambda p: F.concat(d, p))))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Apply the longest listed rule that covers each URL: ``(id, host, path, rule, verdict)``.
 
-    ``rules`` has ``(rule, verdict)``, where a rule is a canonical URL prefix: a host and a
-    folder path ending in ``/``, such as ``example.net/en/``. It covers that host and its
-    subdomains. Every listing that could cover a URL is tested against the blocked
+    ``rules`` has ``(rule, verdict)``, where a rule is a canonical URL without its scheme: a host
+    and a path. One that ends in ``/``, such as ``example.net/en/``, covers all of that folder;
+    any other covers only the page itself. Both hold for the host and its subdomains. Every listing that could cover a URL is tested against the blocked
     Bloom filter, which is one lookup in a table of fixed size; the hits are joined
     with the rules themselves, so none of its false positives remains.
 
