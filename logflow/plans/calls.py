@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logflow.functions import json_fields as jf
+from logflow.functions.times import milliseconds_between
 from logflow.operators import messages as M
 from logflow.plans.log_jobs import LOG_TIMESTAMP
 
@@ -34,13 +35,12 @@ def answer_times(lines: DataFrame) -> DataFrame:
     order = Window.partitionBy(M.MESSAGE_ID).orderBy("at", F.desc("asks"), "line_id")
     before = F.lag(F.struct("asks", "line_id", "at", M.METHOD)).over(order)
     request = F.when(F.col("before.asks"), F.col("before"))
-    waited = (F.unix_micros(F.col("at").cast("timestamp"))
-              - F.unix_micros(F.col("request.at").cast("timestamp"))) / 1000
+    waited = milliseconds_between(F.col("request.at"), F.col("at"))
     return known.withColumn("before", before).where(~F.col("asks")).withColumn("request", request).select(
         "line_id", M.MESSAGE_ID, F.col("at").alias("answered_at"),
         F.when(F.col(M.DIRECTION) == "OUT", "result").otherwise("error").alias("outcome"),
         F.col("request.line_id").alias("request_line_id"), F.col(f"request.{M.METHOD}").alias(M.METHOD),
-        waited.cast("bigint").alias("latency_ms"))
+        waited.alias("latency_ms"))
 
 
 def daily_service_levels(answers: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ class _BinaryWriter(DataSourceArrowWriter):
         staged: list[tuple[str, str]] = []
         total = 0
         if self.layout == "parts":
-            name = f"part-{part:05d}{extension}"
+            name = f"part-{part:05d}-{self.job}{extension}"
             out = self._open(filesystem, f"{staging}/{name}")
             for batch in iterator:
                 for content in batch.column("content").to_pylist():
@@ -173,7 +173,7 @@ def write_binary(df: DataFrame, path: str, layout: str = "files", codec: str = "
 
     ``files`` writes each row with non-empty content to ``<subdir>/<name>`` (plus
     the codec's extension); ``parts`` concatenates each task's non-null content
-    into one ``part-NNNNN`` file. ``mode`` is ``errorifexists`` (the default:
+    into one ``part-NNNNN-<job>`` file, so appended parts never meet. ``mode`` is ``errorifexists`` (the default:
     refuse a non-empty target), ``append``, or ``overwrite``. Overwriting writes to a new
     folder first. Once that is complete it takes the place of ``path``, and the earlier
     output is kept beside it as ``<path>.replaced-<job>``; a failed job changes nothing.

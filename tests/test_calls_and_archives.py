@@ -26,6 +26,17 @@ def test_answers_follow_their_requests(spark):
     assert [tuple(r) for r in calls.daily_service_levels(found).collect()] == [(date(2026, 3, 2), "m", 2, 1, 0, 2000, 2000)]
 
 
+def test_waits_do_not_depend_on_the_time_zone(spark):
+    rows = [(1, '2024-03-31 01:59:59,000 in {"payload":{"id":"a","params":{}}}'),
+            (2, '2024-03-31 03:00:00,000 out {"payload":{"id":"a","result":1}}')]
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Stockholm")
+    try:
+        found = calls.answer_times(spark.createDataFrame(rows, "line_id long, line string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found.latency_ms == 3_601_000
+
+
 def test_stack_traces_join_their_event(spark):
     rows = [(7, "f", 1, "early"), (3, "f", 2, at(1, "boom")), (9, "f", 3, "  trace"), (9, "f", 3, "  trace"),
             (5, "f", 4, ""), (6, "f", 5, "2026-03-02 10:00:02,000 warn"), (1, "g", 1, "only")]

@@ -37,10 +37,9 @@ def test_paths_at_any_depth_count_a_message_once(spark):
 
 
 def test_very_long_image_is_extracted_and_exported(spark, scratch):
-    text = F.concat(F.lit('in {"payload":{"id":"big","params":{"image":{"encoded":"'),
-                    F.repeat(F.lit("QUJD"), 5_250_000), F.lit('"}}}} (3 ms)'))
-    spark.range(1).select(text.alias("line")).write.parquet(f"{scratch}/log")
-    log = spark.read.parquet(f"{scratch}/log")
+    with open(f"{scratch}/log", "w") as file:
+        file.write('in {"payload":{"id":"big","params":{"image":{"encoded":"' + "QUJD" * 5_250_000 + '"}}}} (3 ms)')
+    log = spark.read.text(f"{scratch}/log").withColumnRenamed("value", "line")
     assert J.extract_messages(log).select(F.length(M.MESSAGE)).first()[0] > 21_000_000
     written = export_images(J.dedupe_messages(log), f"{scratch}/images").collect()
     assert [(r.message_id, r.n_bytes) for r in written] == [("big", 15_750_000)]

@@ -30,6 +30,14 @@ def test_parts_concatenate_in_order(spark, scratch):
     assert not os.path.exists(f"{out}/_temporary")
 
 
+@pytest.mark.parametrize("codec, read", [("none", open), ("gzip", gzip.open)])
+def test_appended_parts_stay_beside_earlier_ones(spark, scratch, codec, read):
+    for content in (b"first", b"second"):
+        part = spark.createDataFrame([(content,)], "content binary").coalesce(1)
+        B.write_binary_parts(part, f"{scratch}/x", codec=codec, mode="append")
+    assert sorted(read(path, "rb").read() for path in _files(f"{scratch}/x")) == [b"first", b"second"]
+
+
 def test_files_skip_empty_and_gzip(spark, scratch):
     df = spark.createDataFrame(PARTS, "name string, content binary")
     B.write_binary_files(df, f"{scratch}/plain", subdir="")
