@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.llm.contamination import contaminated_documents, find_phrases
+from logflow.llm.filter_audit import audit_filters, failure_counts
 from logflow.llm.licenses import scan_licenses
+from logflow.llm.personal_data import KNOWN, find_personal_data
 from logflow.llm.pieces import encode_texts
 from logflow.llm.secrets import LINKED, scan_secrets
 from logflow.llm.sharding import assign_shards
@@ -111,21 +113,31 @@ def _span_list(spans: Column) -> Column:
         ":", s["kind"], s["start"], s["end"])), ","), F.lit(""))
 
 
+def _count(kind: str) -> Column:
+    own = F.filter("spans", lambda s: s["kind"] == kind)
+    return F.coalesce(F.size(own), F.lit(0)).cast("long").alias(f"n_{kind}")
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in each document: counts of the strong kinds, their digest, and all spans."""
     docs = load_table(spark, tables_dir, "documents")
     found = join_found(keyed(docs).select("id", "text_hash"), scan_secrets(docs))
-
-    def count(kind: str) -> Column:
-        own = F.filter("spans", lambda s: s["kind"] == kind)
-        return F.coalesce(F.size(own), F.lit(0)).cast("long").alias(f"n_{kind}")
-
     strong = F.filter("spans", lambda s: s["kind"] != LINKED)
-    return found.select(F.col("id").alias("doc_id"), count("assign"), count("access"), count("hex"),
+    return found.select(F.col("id").alias("doc_id"), _count("assign"), _count("access"), _count("hex"),
                         F.sha2(_span_list(strong), 256).alias("base_sha256"),
                         _span_list(F.col("spans")).alias("spans"))
 
 
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts of the exact kinds, their digest, and all spans."""
+    docs = load_table(spark, tables_dir, "documents")
+    found = join_found(keyed(docs).select("id", "text_hash"), find_personal_data(docs))
+    known = F.filter("spans", lambda s: s["kind"].isin(*KNOWN))
+    return found.select(F.col("id").alias("doc_id"), *map(_count, KNOWN),
+                        F.sha2(_span_list(known), 256).alias("base_sha256"),
+                        _span_list(F.col("spans")).alias("spans"))
+
+
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that stand in a ten-word run of a benchmark item."""
     found = find_phrases(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"))
@@ -135,3 +147,9 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size(items).cast("long").alias("n_items"), F.sha2(_joined(items), 256).alias("items_sha256"),
         (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"),
         F.coalesce(F.size("near_item_ids"), F.lit(0)).cast("long").alias("n_near_items"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document filter removes in every order of the filters, by language."""
+    return audit_filters(failure_counts(load_table(spark, tables_dir, "documents"),
+                                        load_table(spark, tables_dir, "labels")))
