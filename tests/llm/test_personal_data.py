@@ -65,7 +65,7 @@ def test_other_spellings_are_learned(spark):
         return "".join(dice.choice("123456789") for _ in range(n))
 
     plain = [text for i in range(300) for text in (
-        f"call +1 ({digits(3)}) {digits(3)}-{digits(4)} today", f"write to ann{i}.lee@mail{i % 9}.example.com soon",
+        f"call +1 ({digits(3)}) {digits(3)}-{digits(4)} today", f"write to {'ann.lee bob eve7'.split()[i % 3]}@mail{i % 9}.example.com soon",
         f"order {digits(9)} shipped", f"build {digits(4)}.{digits(4)}", f"in {digits(4)}/{digits(4)}_x", "nothing here")]
     hidden = {"call (988) 555-2485 today": "(988) 555-2485", "write to bob at mail3 dot example dot com": "bob at mail3 dot example dot com"}
     docs = [*plain, *hidden, None, "", *hidden]
