@@ -16,6 +16,7 @@ from logflow.functions.json_text import (canonical_text_columns, compact_whitesp
                                          message_and_id_udf, rewritable_on_jvm)
 
 MARKER = '{"payload":'
+MALFORMED = "malformed JSON message: "
 MESSAGE = "message"
 MESSAGE_JSON = "message_json"
 MESSAGE_ID = "message_id"
@@ -69,7 +70,7 @@ def normalize_messages(messages: DataFrame, on_error: str = "drop",
     if on_error == "fail":
         parsed = parsed.withColumn(MESSAGE_JSON, F.when(
             F.col(MESSAGE_JSON).isNull(),
-            F.raise_error(F.concat(F.lit("malformed JSON message: "), F.left(text, F.lit(200))))
+            F.raise_error(F.concat(F.lit(MALFORMED), F.left(text, F.lit(200))))
         ).otherwise(F.col(MESSAGE_JSON)))
     source = "_source_text"
     staged = parsed.withColumn(source, text)
@@ -125,7 +126,7 @@ def message_fields(lines: DataFrame, line_col: str = "line", on_error: str = "dr
     if on_error == "fail":
         parsed = parsed.withColumn(MESSAGE_JSON, F.when(
             F.col(MESSAGE_JSON).isNull(),
-            F.raise_error(F.concat(F.lit("malformed JSON message: "), F.left(text, F.lit(200))))
+            F.raise_error(F.concat(F.lit(MALFORMED), F.left(text, F.lit(200))))
         ).otherwise(F.col(MESSAGE_JSON)))
     elif on_error != "drop":
         raise ValueError("on_error must be 'drop' or 'fail'")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logflow.functions.times import milliseconds_between
+from logflow.operators.carry import with_previous
 from logflow.sources.weather import station_key
 
 MISSING = "+9999"
@@ -113,6 +115,20 @@ def archived_observations(records: DataFrame) -> DataFrame:
         number(100, 5, "").alias("pressure"))
 
 
+def carry_forward(observations: DataFrame) -> DataFrame:
+    """Each observation with the last valid temperature of its station up to then, and its age in minutes.
+
+    A valid observation keeps its own. Before a station's first valid one there is none.
+    """
+    valid = F.col("temperature").isNotNull() & accepted()
+    own = F.when(valid, F.struct("temperature", "observed_at"))
+    last = F.coalesce(own, F.col("earlier"))
+    rows = observations.select("record_id", "station", "observed_at", "temperature", "quality")
+    return with_previous(rows, ["station"], ["observed_at", "record_id"], own, "earlier").select(
+        "record_id", "station", "observed_at", last["temperature"].alias("temperature"),
+        F.floor(milliseconds_between(last["observed_at"], F.col("observed_at")) / 60_000).alias("age_minutes"))
+
+
 def station_coverage(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """First and last year with a valid reading beside each station's listed period of record.
 

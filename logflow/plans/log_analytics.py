@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from logflow.operators import images as I
 from logflow.operators import messages as M
-from logflow.tables import stage
+from logflow.plans import log_jobs as J
 from logflow.sinks.binary import read_binary_files, write_binary_files
 from logflow.sinks.text import write_key_values, write_messages
+from logflow.tables import drop_folder, stage
 
 OUTPUTS = ("json", "json-cnt", "json-excluded", "json-excluded-cnt", "json-decoded")
 
@@ -75,3 +76,19 @@ def run_log_analytics(lines: DataFrame, out_dir: str, overwrite: bool = False) -
     counts["json-decoded"] = images.count()
     return spark.createDataFrame([(name, counts[name]) for name in OUTPUTS],
                                  "output string, rows bigint")
+
+
+def extract_strictly(lines: DataFrame, path: str) -> int | None:
+    """Write the extracted messages to the new folder ``path`` and return how many there are.
+
+    The first malformed message stops the job. Then there is no output, and the result is None.
+    """
+    messages, observation = _counted(J.extract_messages(lines, on_error="fail"))
+    try:
+        write_messages(messages, path)
+    except Exception as error:
+        if M.MALFORMED not in str(error):
+            raise
+        drop_folder(lines.sparkSession, path)  # left empty by the stopped job
+        return None
+    return observation.get["rows"]

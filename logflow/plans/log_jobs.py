@@ -69,6 +69,13 @@ def unparseable_line_counts(lines: DataFrame) -> DataFrame:
                       F.count_if(bad).alias("malformed"))
 
 
+def drop_unparseable_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Lines without the marker, and those whose embedded JSON is well formed."""
+    line = F.col(line_col)
+    embedded = F.when(line.contains(M.MARKER), M.embedded_json_candidate(line))
+    return lines.where(embedded.isNull() | jf.parse(embedded).isNotNull())
+
+
 def unanswered_requests(lines: DataFrame) -> DataFrame:
     """Call ids with a surviving request and no surviving result."""
     deduped = dedupe_messages(lines)

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from logflow.operators import images as I
 from logflow.operators import messages as M
 from logflow.operators.ordering import with_positions
+from logflow.plans import callers as CALLERS
 from logflow.plans import calls as C
 from logflow.plans import log_jobs as J
+from logflow.plans.log_analytics import extract_strictly
 from logflow.session import fresh_work_dir
 from logflow.tables import LOG_LINES, load_table, spread, stage
 
@@ -194,9 +196,39 @@ def daily_service_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.daily_service_levels(answer_times(spark, tables_dir))
 
 
+def service_level_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer counts and latencies by day, method and outcome, with all subtotals."""
+    return C.service_level_cube(answer_times(spark, tables_dir))
+
+
 def log_event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log events with their stack traces, written as a table partitioned by day and read back."""
     out = fresh_work_dir(spark, "log-events")
     events = C.log_events(load_table(spark, tables_dir, LOG_LINES))
     events.withColumn("day", F.to_date("logged_at")).write.partitionBy("day").parquet(out)
     return spark.read.schema(events.schema).parquet(out).select(events.columns)
+
+
+def caller_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``msisdn, started_at, ended_at, calls``: requests with less than half an hour between them."""
+    return CALLERS.caller_sessions(CALLERS.timed_requests(log_lines(spark, tables_dir)))
+
+
+def returning_callers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``from_week, to_week, callers``: numbers that called in both weeks, from stored daily summaries."""
+    out = fresh_work_dir(spark, "daily-callers")
+    CALLERS.store_daily_callers(CALLERS.timed_requests(log_lines(spark, tables_dir)), out)
+    return CALLERS.returning_callers(spark.read.parquet(out))
+
+
+def method_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``pattern, callers``: orders of methods that a fifth of the numbers go through."""
+    return CALLERS.method_sequences(CALLERS.timed_requests(log_lines(spark, tables_dir)))
+
+
+def extract_messages_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``run, stopped, messages``: strict extraction of all lines, and of those without malformed messages."""
+    lines = log_lines(spark, tables_dir)
+    runs = [(name, extract_strictly(rows, fresh_work_dir(spark, f"strict-{name}")))
+            for name, rows in (("all", lines), ("clean", J.drop_unparseable_lines(lines)))]
+    return spark.createDataFrame([(name, n is None, n) for name, n in runs], "run string, stopped boolean, messages bigint")

@@ -125,6 +125,12 @@ def observation_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_work_dir(spark, "observations")
     found = stage(W.archived_observations(records(spark, tables_dir)), "parsed-observations")
     found.where(F.col("observed_at").isNull()).write.parquet(f"{out}/quarantine")
-    found.where(F.col("observed_at").isNotNull()).withColumn("year", F.year("observed_at")) \
+    # Rebalancing gathers each year in few files, and splits years that are large.
+    found.where(F.col("observed_at").isNotNull()).withColumn("year", F.year("observed_at")).hint("rebalance", "year") \
         .write.partitionBy("year").parquet(f"{out}/observations")
     return spark.read.schema(found.schema).parquet(f"{out}/observations").select(found.columns)
+
+
+def carry_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``record_id, station, observed_at, temperature, age_minutes``: gaps filled with the last valid reading."""
+    return W.carry_forward(observation_archive(spark, tables_dir))

@@ -70,10 +70,14 @@ def drop_staged(spark: SparkSession, keep: int = 0) -> None:
 
     Nothing may read them any more.
     """
-    jvm = spark._jvm
     while len(_staged) > keep:
-        path = jvm.org.apache.hadoop.fs.Path(_staged.pop())
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        drop_folder(spark, _staged.pop())
+
+
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextmanager
