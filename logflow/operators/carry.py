@@ -38,3 +38,16 @@ def with_previous(rows: DataFrame, keys: list[str], order: list[str], value: Col
     return placed.withColumn(name, F.last(own, ignorenulls=True).over(earlier)) \
         .join(F.broadcast(handed), (F.col(part) == F.col("_to")) & key.eqNullSafe(F.col("_key")), "left") \
         .withColumn(name, F.coalesce(name, "_handed")).select(*rows.columns, name)
+
+
+def with_running_max(rows: DataFrame, order: list[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` up to each row in ``order``, over sorted ranges of all rows."""
+    part = "_range"
+    known = stage(rows.withColumn(name, value), "rows-to-scan")
+    placed = stage(known.repartitionByRange(*order).withColumn(part, F.spark_partition_id()), "sorted-ranges")
+    ahead = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    highs = placed.groupBy(part).agg(F.max(name).alias("_high")) \
+        .select(part, F.max("_high").over(ahead).alias("_before"))
+    so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return placed.withColumn(name, F.max(name).over(so_far)).join(F.broadcast(highs), part) \
+        .withColumn(name, F.greatest(name, "_before")).drop(part, "_before")

@@ -18,6 +18,17 @@ def logged_at(line: Column) -> Column:
     return F.when(F.regexp_like(line, F.lit(LOG_TIMESTAMP)), text.try_cast("timestamp_ntz"))
 
 
+def requests_and_answers(lines: DataFrame) -> DataFrame:
+    """``line_id, message_id, at, answers, direction, method`` of messages with an id and a log time."""
+    fields = M.message_fields(
+        lines.withColumn("at", logged_at(F.col("line"))), keep=("line_id", "at"),
+        extra={"fails": lambda value: jf.has_member(value, jf.PAYLOAD_ERROR)})
+    asks = F.coalesce(F.col(M.DIRECTION) == "IN", F.lit(False))
+    return fields.where(F.col(M.MESSAGE_ID).isNotNull() & F.col("at").isNotNull()
+                        & (F.col(M.DIRECTION).isNotNull() | F.col("fails"))) \
+        .select("line_id", M.MESSAGE_ID, "at", (~asks).alias("answers"), M.DIRECTION, M.METHOD)
+
+
 def answer_times(lines: DataFrame) -> DataFrame:
     """One row per answer: the request just before it with the same id, and the time between them.
 
@@ -25,14 +36,7 @@ def answer_times(lines: DataFrame) -> DataFrame:
     at equal times. An answer that does not follow a request directly has none, so a request
     has one answer at most, even where clients reuse ids. Copies of a line count once.
     """
-    fields = M.message_fields(
-        lines.withColumn("at", logged_at(F.col("line"))), keep=("line_id", "at"),
-        extra={"fails": lambda value: jf.has_member(value, jf.PAYLOAD_ERROR)})
-    asks = F.coalesce(F.col(M.DIRECTION) == "IN", F.lit(False))
-    known = fields.where(F.col(M.MESSAGE_ID).isNotNull() & F.col("at").isNotNull()
-                         & (F.col(M.DIRECTION).isNotNull() | F.col("fails"))) \
-        .select("line_id", M.MESSAGE_ID, "at", (~asks).alias("answers"), M.DIRECTION, M.METHOD) \
-        .dropDuplicates(["line_id"])
+    known = requests_and_answers(lines).dropDuplicates(["line_id"])
     request = F.when(~F.col("before.answers"), F.col("before"))
     waited = milliseconds_between(F.col("request.at"), F.col("at"))
     paired = with_previous(known, [M.MESSAGE_ID], ["at", "answers", "line_id"],

@@ -80,6 +80,15 @@ def drop_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def move_folder(spark: SparkSession, path: str, target: str) -> None:
+    """Give a finished folder its final place, in one step, on the file system that holds both."""
+    source, end = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (path, target))
+    files = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(end.getParent())
+    if not files.rename(source, end):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 @contextmanager
 def dropping_staged(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged inside the block when it ends."""
