@@ -72,10 +72,22 @@ def normalize_messages(messages: DataFrame, on_error: str = "drop",
             F.col(MESSAGE_JSON).isNull(),
             F.raise_error(F.concat(F.lit(MALFORMED), F.left(text, F.lit(200))))
         ).otherwise(F.col(MESSAGE_JSON)))
+    return _with_canonical_text(parsed, text) \
+        .where(F.col(MESSAGE_JSON).isNotNull() & F.col(MESSAGE).isNotNull())
+
+
+def _with_canonical_text(parsed: DataFrame, text: Column) -> DataFrame:
     source = "_source_text"
-    staged = parsed.withColumn(source, text)
-    return canonical_text_columns(staged, source, MESSAGE_JSON, MESSAGE) \
-        .where(F.col(MESSAGE_JSON).isNotNull() & F.col(MESSAGE).isNotNull()).drop(source)
+    return canonical_text_columns(parsed.withColumn(source, text), source, MESSAGE_JSON, MESSAGE).drop(source)
+
+
+def lines_without_message(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The lines that :func:`normalize_messages` gives no message for: without the marker, or malformed."""
+    line = F.col(line_col)
+    embedded = lines.withColumn("_embedded", F.when(line.contains(MARKER), embedded_json_candidate(line)))
+    text = F.col("_embedded")
+    parsed = embedded.withColumn(MESSAGE_JSON, F.when(_is_object_text(text), jf.parse(text)))
+    return _with_canonical_text(parsed, text).where(F.col(MESSAGE).isNull()).select(*lines.columns)
 
 
 def filter_with_id(messages: DataFrame) -> DataFrame:

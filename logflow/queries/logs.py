@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logflow.operators import images as I
 from logflow.operators import messages as M
 from logflow.operators.ordering import with_positions
+from logflow.operators.templates import line_templates
 from logflow.plans import callers as CALLERS
 from logflow.plans import calls as C
 from logflow.plans import log_jobs as J
@@ -232,3 +233,11 @@ def extract_messages_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = [(name, extract_strictly(rows, fresh_work_dir(spark, f"strict-{name}")))
             for name, rows in (("all", lines), ("clean", J.drop_unparseable_lines(lines)))]
     return spark.createDataFrame([(name, n is None, n) for name, n in runs], "run string, stopped boolean, messages bigint")
+
+
+def log_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``template, lines, line_id`` of the log lines without a message."""
+    line = F.col("line")
+    text = F.when(C.logged_at(line).isNull(), line).otherwise(F.substring(line, F.lit(24), F.length(line)))
+    rest = M.lines_without_message(log_lines(spark, tables_dir).select("line_id", "line"))
+    return line_templates(rest.dropDuplicates(["line_id"]).select("line_id", text.alias("text")))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.operators import weather as W
+from logflow.operators.change_points import change_points
+from logflow.operators.stations import nearest_stations as find_nearest
 from logflow.session import fresh_work_dir
 from logflow.plans.weather_jobs import export_yearly_maxima
 from logflow.sinks.text import read_lines_in_order
@@ -134,3 +136,13 @@ def observation_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def carry_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``record_id, station, observed_at, temperature, age_minutes``: gaps filled with the last valid reading."""
     return W.carry_forward(observation_archive(spark, tables_dir))
+
+
+def nearest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``record_id, station, nearest_station, distance_km`` of observations by unlisted stations."""
+    return find_nearest(observation_archive(spark, tables_dir), load_table(spark, tables_dir, WEATHER_STATIONS))
+
+
+def temperature_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``station, year, level_before, level_after``: shifts in the level of the yearly maxima."""
+    return change_points(max_temperature_by_station(spark, tables_dir))
