@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -158,6 +159,23 @@ def member_text(text: str | None, path: tuple[str, ...],
     return "".join(out)
 
 
+def replace_member(text: str, path: tuple[str, ...], replace: Callable[[str], str],
+                   decoder: json.JSONDecoder | None = None) -> str:
+    """Canonical ``text`` with the value at object ``path`` replaced by the string that ``replace`` makes of its text."""
+    whole = holder = parse_first_value(text, decoder)
+    for key in path[:-1]:
+        holder = dict(holder)[key]
+    for i, (name, value) in enumerate(holder):
+        if name == path[-1]:
+            known: list = [str(value)] if isinstance(value, str) else []
+            if not known:
+                _write(value, known)
+            holder[i] = name, replace("".join(known))
+    out: list = []
+    _write(whole, out)
+    return "".join(out)
+
+
 def _canonical_batch(texts: pd.Series) -> pd.Series:
     decoder = _decoder()
     return texts.map(lambda t: canonical_json(t, True, decoder), na_action="ignore")

@@ -115,6 +115,25 @@ def archived_observations(records: DataFrame) -> DataFrame:
         number(100, 5, "").alias("pressure"))
 
 
+def daily_means(observations: DataFrame) -> DataFrame:
+    """``station, day, mean``: the mean of each day's valid temperatures."""
+    valid = F.col("temperature").isNotNull() & accepted()
+    return observations.where(valid).groupBy("station", F.to_date("observed_at").alias("day")) \
+        .agg(F.avg("temperature").alias("mean"))
+
+
+def monthly_means(daily: DataFrame) -> DataFrame:
+    """``station, year, month, mean``: the mean of a month's daily means, each day weighing the same."""
+    return daily.groupBy("station", F.year("day").alias("year"), F.month("day").alias("month")).agg(F.avg("mean").alias("mean"))
+
+
+def climate_normals(monthly: DataFrame, period_start: int = 1991, period_years: int = 30) -> DataFrame:
+    """``station, month, period_start, years, normal``: means of the monthly means of adjoining periods."""
+    period = F.col("year") - F.pmod(F.col("year") - period_start, F.lit(period_years))
+    return monthly.groupBy("station", "month", period.alias("period_start")) \
+        .agg(F.count("*").alias("years"), F.avg("mean").alias("normal"))
+
+
 def carry_forward(observations: DataFrame) -> DataFrame:
     """Each observation with the last valid temperature of its station up to then, and its age in minutes.
 

@@ -6,10 +6,14 @@ columns the caller wants to keep) and returns a lazy plan; nothing is collected.
 
 from __future__ import annotations
 
+import hashlib
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions import json_fields as jf
+from logflow.functions.json_text import replace_member
 from logflow.operators import messages as M
 
 EXTRACTED_FIELDS = (M.MESSAGE, M.MESSAGE_ID, M.DIRECTION, M.MSISDN, M.METHOD)
@@ -69,6 +73,29 @@ def unparseable_line_counts(lines: DataFrame) -> DataFrame:
                       F.count_if(bad).alias("malformed"))
 
 
+def pseudonymized_messages(lines: DataFrame, secret: str) -> DataFrame:
+    """The distinct messages with an id, with each caller's identity replaced by a stable pseudonym.
+
+    The pseudonym of ``payload.params.session.id.value`` is the SHA-256 of the secret, a colon and the value.
+    Equal values share one, and without the secret nobody can test a guess. Nothing else changes.
+    """
+    if not secret:
+        raise ValueError("pseudonyms need a secret")
+    path = ("payload", "params", "session", "id", "value")
+
+    @F.pandas_udf("string")
+    def replaced(texts: pd.Series) -> pd.Series:
+        def pseudonym(value: str) -> str:
+            return hashlib.sha256(f"{secret}:{value}".encode("utf-8", "surrogatepass")).hexdigest()
+
+        return texts.map(lambda text: replace_member(text, path, pseudonym), na_action="ignore")
+
+    identity = {"known": lambda value: F.coalesce(jf.json_type(jf.member(value, jf.SESSION_ID_VALUE)) != "VOID", F.lit(False))}
+    found = M.message_fields(lines, extra=identity).select(M.MESSAGE, "known").distinct()
+    return found.select(F.when(F.col("known"), replaced(F.when(F.col("known"), F.col(M.MESSAGE))))
+                        .otherwise(F.col(M.MESSAGE)).alias(M.MESSAGE)).distinct()
+
+
 def drop_unparseable_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines without the marker, and those whose embedded JSON is well formed."""
     line = F.col(line_col)

@@ -18,6 +18,7 @@ from logflow.plans import calls as C
 from logflow.plans import log_jobs as J
 from logflow.plans.log_analytics import extract_strictly
 from logflow.session import fresh_work_dir
+from logflow.sinks.text import write_messages
 from logflow.tables import LOG_LINES, load_table, spread, stage
 
 
@@ -241,3 +242,10 @@ def log_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = F.when(C.logged_at(line).isNull(), line).otherwise(F.substring(line, F.lit(24), F.length(line)))
     rest = M.lines_without_message(log_lines(spark, tables_dir).select("line_id", "line"))
     return line_templates(rest.dropDuplicates(["line_id"]).select("line_id", text.alias("text")))
+
+
+def pseudonymized_messages(spark: SparkSession, tables_dir: str, secret: str = "demo-secret") -> DataFrame:
+    """``message``: extracted messages without identities, written as one JSON document per line and read back."""
+    out = fresh_work_dir(spark, "pseudonymized")
+    write_messages(J.pseudonymized_messages(log_lines(spark, tables_dir), secret), out)
+    return spark.read.text(out).withColumnRenamed("value", M.MESSAGE)

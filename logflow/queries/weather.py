@@ -146,3 +146,12 @@ def nearest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def temperature_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``station, year, level_before, level_after``: shifts in the level of the yearly maxima."""
     return change_points(max_temperature_by_station(spark, tables_dir))
+
+
+def climate_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``station, month, period_start, years, normal``, with the daily and monthly means in tables of their own."""
+    out = fresh_work_dir(spark, "climate")
+    W.daily_means(observation_archive(spark, tables_dir)).write.parquet(f"{out}/daily")
+    W.monthly_means(spark.read.parquet(f"{out}/daily")).write.parquet(f"{out}/monthly")
+    W.climate_normals(spark.read.parquet(f"{out}/monthly")).write.parquet(f"{out}/normals")
+    return spark.read.parquet(f"{out}/normals")

@@ -1,5 +1,7 @@
 """Sessions, returning callers and method orders against plain-Python models."""
 
+import hashlib
+import json
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
@@ -129,3 +131,24 @@ def test_strict_extraction_stops_without_output(spark, tables):
     assert (runs["all"].stopped, runs["clean"].stopped) == (malformed > 0, False)
     assert runs["clean"].messages == logs.extract_messages(spark, tables).count()
     assert runs["all"].messages == (None if malformed else runs["clean"].messages)
+
+
+def test_pseudonyms(spark, tables):
+    lines = {r.line_id: r.line for r in spark.read.parquet(f"{tables}/rpc_log_lines.parquet").collect()}
+    expected = set()
+    for text, (_, message) in bf.extract(lines.items()).items():
+        at = ("payload", "params", "session", "id", "value")
+        holder = message
+        for key in at[:-1]:
+            holder = holder.get(key) if isinstance(holder, dict) else None
+        if isinstance(holder, dict) and holder.get("value") is not None:
+            value = bf.member_text(text, at)
+            pseudonym = hashlib.sha256(f"demo-secret:{value}".encode()).hexdigest()
+            spelled = json.dumps(holder["value"], ensure_ascii=False, separators=(",", ":"))
+            assert text.count(f'"value":{spelled}') == 1
+            text = text.replace(f'"value":{spelled}', f'"value":"{pseudonym}"')
+        expected.add(text)
+    found = [r.message for r in logs.pseudonymized_messages(spark, tables).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected
+    with pytest.raises(ValueError):
+        logs.pseudonymized_messages(spark, tables, secret="")

@@ -97,3 +97,19 @@ def test_carried_temperatures(spark, data_dir, sf):
                                  known and (r.observed_at - known.observed_at).total_seconds() // 60)
     found = weather.carry_forward(spark, f"{data_dir}/{sf}").collect()
     assert {r.record_id: (r.station, r.temperature, r.age_minutes) for r in found} == expected
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_climate_normals(spark, data_dir, sf):
+    mean = lambda groups: {key: sum(values) / len(values) for key, values in groups.items()}
+    days, months, normals = defaultdict(list), defaultdict(list), defaultdict(list)
+    for r in weather.observation_archive(spark, f"{data_dir}/{sf}").collect():
+        if r.temperature is not None and r.quality in {"0", "1", "4", "5", "9"}:
+            days[r.station, r.observed_at.date()].append(r.temperature)
+    for (station, day), value in mean(days).items():
+        months[station, day.year, day.month].append(value)
+    for (station, year, month), value in mean(months).items():
+        normals[station, month, year - (year - 1991) % 30].append(value)
+    found = weather.climate_normals(spark, f"{data_dir}/{sf}").collect()
+    assert {(r.station, r.month, r.period_start): (r.years, r.normal) for r in found} == \
+        {key: (len(values), pytest.approx(sum(values) / len(values))) for key, values in normals.items()}
