@@ -44,6 +44,15 @@ def maybe_known(digests: DataFrame, filters: DataFrame, filter_bits: int = FILTE
                                                  .alias("passes")).where("passes").drop("passes")
 
 
+def _stored(spark: SparkSession, state_dir: str, buckets: list[int], but_for: str) -> DataFrame:
+    """The digests in ``buckets`` from other batches; no other bucket is even listed."""
+    if not buckets:
+        return spark.createDataFrame([], "digest binary")
+    table = f"{state_dir}/digests"
+    return spark.read.schema("digest binary, bucket int, batch string").option("basePath", table) \
+        .parquet(*(f"{table}/bucket={bucket}" for bucket in buckets)).where(F.col("batch") != but_for).select("digest")
+
+
 def _counts(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_parquet_or_empty(spark, f"{state_dir}/counts", COUNTS)
 
@@ -66,16 +75,17 @@ def index_new_messages(spark: SparkSession, batches_dir: str, state_dir: str, bu
                           "batch-digests")
             filters = read_parquet_or_empty(spark, f"{state_dir}/filters/after={len(done)}", FILTER)
             maybe = stage(maybe_known(found, filters, filter_bits), "maybe-known")
-            hit = [r.bucket for r in maybe.select("bucket").distinct().collect()]
-            known = read_parquet_or_empty(spark, f"{state_dir}/digests", "digest binary, batch string, bucket int") \
-                .where(F.col("bucket").isin(hit) & (F.col("batch") != key)) if hit else maybe.limit(0)
-            new = stage(found.join(known.select("digest").join(maybe.select("digest"), "digest", "left_semi"),
-                                   "digest", "left_anti").select("digest", "bucket"), "new-digests")
-            new.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{state_dir}/digests/batch={key}")
+            known = _stored(spark, state_dir, maybe.agg(F.collect_set("bucket")).first()[0], key)
+            new = stage(found.join(known.join(maybe.select("digest"), "digest", "left_semi"), "digest", "left_anti")
+                        .select("digest", "bucket"), "new-digests")
+            # Only the folders of this batch are overwritten, should it come again.
+            new.withColumn("batch", F.lit(key)).repartition("bucket").write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(f"{state_dir}/digests")
             fresh = _probes(new, filter_bits).groupBy("bucket", "page").agg(F.bitmap_construct_agg("bit").alias("bits"))
             filters.unionByName(fresh).groupBy("bucket", "page").agg(F.bitmap_or_agg("bits").alias("bits")) \
                 .write.mode("overwrite").parquet(f"{state_dir}/filters/after={len(done) + 1}")
-            row = [(key, found.count(), new.count())]
-        spark.createDataFrame(row, COUNTS).coalesce(1).write.mode("append").parquet(f"{state_dir}/counts")
+            counts = F.lit(key).alias("batch"), F.lit(found.count()).cast("bigint").alias("messages"), \
+                F.lit(new.count()).cast("bigint").alias("new_messages")
+        spark.range(0, 1, 1, 1).select(*counts).write.mode("append").parquet(f"{state_dir}/counts")
         done.add(key)
     return _counts(spark, state_dir)

@@ -34,8 +34,8 @@ def test_filters_rule_out_most_buckets(spark, scratch):
     batch("1", range(2_000))
     index_new_messages(spark, f"{scratch}/in", f"{scratch}/state")
     filters = spark.read.parquet(f"{scratch}/state/filters/after=1")
-    old = spark.read.parquet(f"{scratch}/state/digests/batch=1").select("digest", "bucket")
+    old = spark.read.parquet(f"{scratch}/state/digests").select("digest", "bucket")
     assert maybe_known(old, filters).count() == 2_000
     unknown = old.selectExpr("unhex(sha2(digest, 256)) digest", "bucket")
     assert maybe_known(unknown, filters).count() < 5
-    assert len([d for d in os.listdir(f"{scratch}/state/digests/batch=1") if d.startswith("bucket=")]) == 64
+    assert len([d for d in os.listdir(f"{scratch}/state/digests") if d.startswith("bucket=")]) == 64
