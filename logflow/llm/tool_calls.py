@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import json
+import re
+import sys
 from collections.abc import Mapping
 from typing import Any
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logflow.tables import stage
 
+# Workers receive these helpers by value, so they need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CALLS = "struct<tool_calls:array<struct<id:string,name:string,arguments:string>>>"
 RESULT = "struct<tool_call_id:string,content:string>"
 REFERENCE = r'"\$([^"\\]+)"'
+LONGEST_NUMBER = 4_000  # digits
+SURROGATE = re.compile("[\ud800-\udfff]")
 TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None),
          "number": (int, float), "integer": int}
 
@@ -44,21 +52,53 @@ def schema_errors(value: Any, schema: Mapping[str, Any], at: str = "$") -> list[
     return errors
 
 
+def escape_surrogates(text: str) -> str:
+    """``text`` with halves of surrogate pairs, which have no UTF-8 form, as JSON escapes."""
+    return SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical_json(value: Any) -> str:
     """JSON with sorted keys and without spaces, so equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return escape_surrogates(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
+
+
+class Unreadable(ValueError):
+    """Why arguments cannot be used, in a few words."""
+
+
+def parse_arguments(text: str) -> Any:
+    """The JSON value of a call's arguments."""
+    def whole_number(digits: str) -> int:
+        if len(digits) > LONGEST_NUMBER:
+            raise Unreadable("number too long")
+        return int(digits)
+
+    def refuse(name: str) -> None:
+        raise Unreadable("not JSON")
+
+    try:
+        return json.loads(text, parse_int=whole_number, parse_constant=refuse)
+    except Unreadable:
+        raise
+    except ValueError:
+        raise Unreadable("not JSON") from None
+    except RecursionError:
+        raise Unreadable("nested too deeply") from None
 
 
 def format_call(call_id: str, name: str | None, arguments: str | None, result: str | None,
                 schemas: Mapping[str, Any]) -> tuple[list[str], str]:
-    """Errors and canonical JSON of one linked call."""
+    """Errors and canonical JSON of one linked call; arguments that cannot be read stay text."""
+    call = {"id": call_id, "name": name, "result": result}
     try:
-        value = json.loads(arguments or "null")
-    except ValueError:
-        value, errors = arguments, ["$: not JSON"]
-    else:
+        value = parse_arguments(arguments or "null")
         errors = schema_errors(value, schemas[name]) if name in schemas else ["unknown tool"]
-    return errors, canonical_json({"id": call_id, "name": name, "arguments": value, "result": result})
+        return [*map(escape_surrogates, errors)], canonical_json(call | {"arguments": value})
+    except Unreadable as error:
+        reason = str(error)
+    except RecursionError:
+        reason = "nested too deeply"
+    return [f"$: {reason}"], canonical_json(call | {"arguments": arguments})
 
 
 def _levels(calls: DataFrame, needs: DataFrame) -> DataFrame:
@@ -117,7 +157,8 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Any]) -> DataFram
 
     ``messages`` has ``(conv_id, turn, role, text)``. An assistant's text may be a JSON object with
     ``tool_calls`` (each with id, name and arguments); a tool's text has ``tool_call_id`` and
-    ``content``. Other texts, null or not JSON, hold no call.
+    ``content``. Other texts, null or not JSON, hold no call. Messages without a ``conv_id``, and calls and
+    results without an id, cannot be linked and are left out.
 
     Ids may repeat in a conversation. The result of a call is the first one with its id in the same
     turn or later, before a later turn uses the id again. Calls that share id and turn take the
@@ -127,7 +168,7 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Any]) -> DataFram
     ahead of it, or else the first one behind. ``position`` puts every call
     behind those it needs, then keeps the order of turns. ``status`` is ``circular`` for calls that
     wait for themselves, which come last, ``invalid`` if the arguments break the tool's schema in
-    ``schemas``, ``unanswered`` without a result, else ``linked``.
+    ``schemas`` or are not JSON, nested too deeply or hold a number of over 4,000 digits, ``unanswered`` without a result, else ``linked``.
     """
     parsed = messages.select("conv_id", "turn", "role", "text").where(F.col("conv_id").isNotNull())
     calls = parsed.where(F.col("role") == "assistant") \
