@@ -33,6 +33,15 @@ def extracted_with_fields(lines: DataFrame, on_error: str = "drop") -> DataFrame
     return M.message_fields(lines, on_error=on_error).select(*EXTRACTED_FIELDS).distinct()
 
 
+def extracted_digests(lines: DataFrame) -> DataFrame:
+    """Like :func:`extracted_with_fields`, with the SHA-256 of each text in its place.
+
+    Counting distinct messages then moves 32 bytes for each, not whole texts with their images.
+    """
+    digest = F.unhex(F.sha2(M.MESSAGE, 256)).alias("digest")
+    return M.message_fields(lines).select(digest, *EXTRACTED_FIELDS[1:]).distinct()
+
+
 def dedupe_messages(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One request and one response per call id: the smallest text per (direction, id).
 
@@ -50,8 +59,7 @@ def subscriber_report(lines: DataFrame) -> DataFrame:
 
 def count_message_ids(lines: DataFrame) -> DataFrame:
     """Distinct messages per call id; requests, responses and errors together."""
-    messages = M.message_fields(lines).select(M.MESSAGE, M.MESSAGE_ID).distinct()
-    return M.count_message_ids(messages)
+    return M.count_message_ids(extracted_digests(lines))
 
 
 def count_deduped_message_ids(lines: DataFrame) -> DataFrame:
@@ -61,8 +69,7 @@ def count_deduped_message_ids(lines: DataFrame) -> DataFrame:
 
 def count_msisdn_requests(lines: DataFrame) -> DataFrame:
     """Requests per phone number over distinct messages, so retries count."""
-    requests = extracted_with_fields(lines).where(F.col(M.DIRECTION) == "IN")
-    return M.count_msisdn(requests)
+    return M.count_msisdn(extracted_digests(lines).where(F.col(M.DIRECTION) == "IN"))
 
 
 def unparseable_line_counts(lines: DataFrame) -> DataFrame:
@@ -120,7 +127,7 @@ def undirected_messages(lines: DataFrame) -> DataFrame:
 
 def retried_requests(lines: DataFrame) -> DataFrame:
     """Call ids whose request appears in two or more distinct texts."""
-    requests = extracted_with_fields(lines).where(F.col(M.DIRECTION) == "IN")
+    requests = extracted_digests(lines).where(F.col(M.DIRECTION) == "IN")
     return requests.groupBy(M.MESSAGE_ID).agg(F.count(F.lit(1)).alias("copies")) \
         .where(F.col("copies") >= 2)
 

@@ -31,3 +31,10 @@ def test_country_report_broadcasts_station_list(spark, data_dir):
     plan = _plan(weather.max_temperature_by_country(spark, f"{data_dir}/sf0.01"))
     assert "BroadcastHashJoin" in plan
     assert "partial_max(" in plan
+
+
+def test_counts_shuffle_digests_not_texts(spark, data_dir):
+    for report in (logs.count_message_ids, logs.count_msisdn_requests, logs.retried_requests):
+        plan = _plan(report(spark, f"{data_dir}/sf0.01"))
+        shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffled and not any("hashpartitioning(message#" in line or ", message#" in line for line in shuffled)
