@@ -36,7 +36,8 @@ ODD = ["", "a@b", "a@b.c.@d.e", "@@x.y a@@b.c", "a@b.c@d.e-", "é.ü@x.org", "1.
 
 @pytest.mark.parametrize("text", ODD, ids=range(len(ODD)))
 def test_exact_patterns(text):
-    assert sorted(find_known(text)) == sorted(known_spans(text)[:]) if len(text) < 5_000 else find_known(text) == []
+    # Plain expressions take too long on very long words, which hold nothing here.
+    assert sorted(find_known(text)) == (sorted(known_spans(text)) if len(text) < 5_000 else [])
 
 
 def test_random_texts():
