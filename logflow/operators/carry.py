@@ -27,10 +27,10 @@ def with_previous(rows: DataFrame, keys: list[str], order: list[str], value: Col
     latest = F.max(F.when(F.col(own).isNotNull(), F.struct(key.alias("key"), *order, own)))
     edges = placed.groupBy(part).agg(F.min(key).alias("first"), F.max(key).alias("last"), latest.alias("latest"))
     given = F.when(F.col("latest.key") == F.col("last"), F.col(f"latest.{own}"))
-    takes = edges.select(part, F.col("first").alias("key"), F.lit(0).alias("gives"), F.when(F.lit(False), given).alias(own))
+    takes = edges.select(part, F.col("first").alias("key"), F.lit(0).alias("gives"))
     gives = edges.select(part, F.col("last").alias("key"), F.lit(1).alias("gives"), given.alias(own))
     up_to_here = Window.partitionBy("key").orderBy(part, "gives")
-    handed = takes.unionByName(gives).withColumn("handed", F.last(own, ignorenulls=True).over(up_to_here)) \
+    handed = gives.unionByName(takes, allowMissingColumns=True).withColumn("handed", F.last(own, ignorenulls=True).over(up_to_here)) \
         .where((F.col("gives") == 0) & F.col("handed").isNotNull()) \
         .select(F.col(part).alias("_to"), F.col("key").alias("_key"), F.col("handed").alias("_handed"))
 
