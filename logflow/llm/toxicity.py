@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logflow.tables import stage
+
+# Workers receive this module by value, so they need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A word, or a mark that opens or closes a quotation.
-TOKEN = re.compile(r'[0-9A-Za-z\u00C0-\uFFFF\U00010000-\U0010FFFF]+|["«»]')
-QUOTES = {'"', "«", "»"}
+TOKEN = re.compile(r'[^\W_]+|["«»“”„]')
+QUOTES = set('"«»“”„')
 # Verbs that report another's words, in the corpus languages.
 REPORTING = {"said", "says", "wrote", "called", "quoted", "dijo", "escribió", "llamó",
              "sagte", "schrieb", "nannte", "dit", "écrit", "appelé"}
@@ -23,7 +31,7 @@ QUOTE_WORDS = 40
 CONTEXT = 5
 WINDOW = 30
 SHORTEST, LONGEST = 4, 10
-FUZZY_LENGTH = 5
+FUZZY_LENGTH, STEM_LENGTH = 5, 7
 TABLE_WORDS = 500_000
 
 
@@ -31,21 +39,19 @@ class Lexicon(dict):
     """Trie of terms, and what it says of each word seen so far. A word is hit if it begins with a term or is one edit away from it.
 
     One edit is an inserted, dropped or changed character. Only terms of at least
-    :data:`FUZZY_LENGTH` characters allow it, and none in their first character.
+    :data:`FUZZY_LENGTH` characters allow it, and none in their first character. Behind a misspelled
+    term of at least :data:`STEM_LENGTH` characters the word may go on.
     ``lexicon[word]`` is 2 for a word that begins with a term, 1 for a misspelled term, else 0.
     """
 
     def __init__(self, terms: Iterable[str]):
         super().__init__()
         self.root: dict = {}
-        self.lengths: set[tuple[str, int]] = set()
         for term in terms:
             node = self.root
             for char in term:
                 node = node.setdefault(char, {})
             node[""] = len(term)
-            if len(term) >= FUZZY_LENGTH:
-                self.lengths.update((term[0], len(term) + i) for i in (-1, 0, 1))
 
     def __missing__(self, word: str) -> int:
         if len(self) >= TABLE_WORDS:
@@ -69,7 +75,7 @@ class Lexicon(dict):
         Bit i of a state says that i characters of the word are read; one state has no edit, the
         other has one.
         """
-        if (word[:1], len(word)) not in self.lengths:
+        if len(word) < FUZZY_LENGTH - 1 or word[0] not in self.root:
             return False
         places: dict[str, int] = {}
         for i, char in enumerate(word):
@@ -78,8 +84,11 @@ class Lexicon(dict):
         stack = [(self.root[word[0]], 2, 4)]
         while stack:
             node, clean, edited = stack.pop()
-            if node.get("", 0) >= FUZZY_LENGTH and (clean | edited) & end:
+            length, read = node.get("", 0), (clean | edited) & (2 * end - 1)
+            if length >= FUZZY_LENGTH and read & end or length >= STEM_LENGTH and read:
                 return True
+            if not read:
+                continue
             for char, after in node.items():
                 if char:
                     here = places.get(char, 0)
@@ -119,42 +128,70 @@ def _quoted(tokens: list[str], places: list[int]) -> list[bool]:
     return [bool(inside[i]) or not REPORTING.isdisjoint(tokens[max(0, i - CONTEXT):i]) for i in places]
 
 
-def learn_terms(texts: list[str], toxic: np.ndarray, least_ratio: float = 4.0,
-                least_evidence: float = 30.0) -> list[str]:
+def _count_beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often words begin in each way, by half of the sample and label; '' stands for all words.
+
+    ``before`` has a bit set for each different word ahead of them, dealt over 63 bits by its checksum.
+    """
+    for batch in batches:
+        uses, before = Counter(), Counter()
+        for text, half, label in zip(batch["text"], batch["half"], batch["label"]):
+            words, ahead = Counter(), Counter()
+            last = ""
+            for word in TOKEN.findall((text or "").lower()):
+                words[word] += 1
+                ahead[word] |= 1 << crc32(last.encode()) % 63
+                last = word
+            stems = Counter()
+            for word, n in words.items():
+                for end in range(SHORTEST, min(len(word), LONGEST) + 1):
+                    stems[word[:end]] += n
+                    before[word[:end], half, label] |= ahead[word]
+            # A text that repeats one word says little more than once.
+            for stem, n in stems.items():
+                uses[stem, half, label] += min(n, 5)
+            uses["", half, label] += words.total()
+        yield pd.DataFrame([(*key, n, before[key]) for key, n in uses.items()],
+                           columns=["stem", "half", "label", "uses", "before"])
+
+
+def learn_terms(counts: DataFrame, least_ratio: float = 4.0, least_evidence: float = 30.0,
+                least_before: int = 5) -> list[str]:
     """Word beginnings that toxic texts use far more often than others, strongest first.
 
-    Beginnings are compared by how often they occur among all words of either side. One is
-    taken if its rate is ``least_ratio`` times as high and the log-likelihood ratio reaches
-    ``least_evidence``, unless it extends, or is extended by, one already taken.
+    ``counts`` has ``stem, label, uses, before``. Beginnings are compared by how often they occur
+    among all words of either side. One is taken if its rate is ``least_ratio`` times as high and the
+    log-likelihood ratio reaches ``least_evidence``, unless it extends, or is extended by, one already
+    taken. It must also follow ``least_before`` different words in toxic texts, so the words of one text
+    that has many copies are no terms. Only those beyond the limits leave the executors.
     """
-    sides, spread = (Counter(), Counter()), Counter()
-    for text, label in zip(texts, toxic):
-        words = Counter(TOKEN.findall((text or "").lower()))
-        stems = Counter()
-        for word, n in words.items():
-            for end in range(SHORTEST, min(len(word), LONGEST) + 1):
-                stems[word[:end]] += n
-        # A text that repeats one word says little more than once.
-        sides[int(label)].update({stem: min(n, 5) for stem, n in stems.items()})
-        sides[int(label)][""] += sum(words.values())
-        if label:
-            spread.update(stems.keys())
-    clean, bad = sides
-    n_clean, n_bad = clean.pop("", 0) + 1, bad.pop("", 0) + 1
-    scored = []
-    for stem, a in bad.items():
-        b = clean.get(stem, 0)
-        share = (a + b) / (n_bad + n_clean)
-        evidence = 2 * (a * math.log(a / (n_bad * share)) + (b * math.log(b / (n_clean * share)) if b else 0))
-        if spread[stem] >= 3 and a * n_clean >= least_ratio * (b + 0.5) * n_bad and evidence >= least_evidence:
-            scored.append((-evidence, -len(stem), stem))
+    toxic = F.col("label") == 1
+    sides = counts.groupBy("stem").agg(
+        F.coalesce(F.sum(F.when(toxic, F.col("uses"))), F.lit(0)).alias("a"),
+        F.coalesce(F.sum(F.when(~toxic, F.col("uses"))), F.lit(0)).alias("b"),
+        F.bit_count(F.bit_or(F.when(toxic, F.col("before")))).alias("spread"))
+    total = sides.where("stem = ''").first()
+    if total is None:
+        return []
+    n_bad, n_clean = total.a + 1, total.b + 1
+    a, b = F.col("a"), F.col("b")
+    share = (a + b) / (n_bad + n_clean)
+    evidence = 2 * (a * F.ln(a / (n_bad * share)) + F.when(b > 0, b * F.ln(b / (n_clean * share))).otherwise(0))
+    strong = sides.where((F.col("stem") != "") & (F.col("spread") >= least_before)) \
+        .where(a * n_clean >= least_ratio * (b + 0.5) * n_bad) \
+        .select("stem", F.round(evidence, 6).alias("evidence")).where(F.col("evidence") >= least_evidence)
     terms: list[str] = []
-    for _, _, stem in sorted(scored):
-        if not any(stem.startswith(term) or term.startswith(stem) for term in terms):
+    for _, _, stem in sorted((-r.evidence, -len(r.stem), r.stem) for r in strong.collect()):
+        if not _related(stem, terms):
             terms.append(stem)
     return terms
 
 
+def _related(stem: str, terms: list[str]) -> bool:
+    """Whether ``stem`` extends, or is extended by, one of ``terms``."""
+    return any(stem.startswith(term) or term.startswith(stem) for term in terms)
+
+
 @dataclass
 class ToxicityModel:
     terms: list[str]
@@ -183,25 +220,37 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", m
     """Learn lexicon and weights from at most ``max_rows`` labelled documents.
 
     The rows are those with the smallest hash of their id, so the same tables give the same
-    model. Half of them teach the lexicon and the other half the weights; with few rows,
-    all teach both. An id that repeats counts once, with its largest label and its smallest text.
+    model. Each half of them teaches a lexicon, by which the texts of the other half are judged; the
+    weights are fitted to these judgements. The final lexicon is learned from all rows, less the terms that
+    either half alone does not show. Texts stay on the executors: only the terms found and a few numbers for each row reach the driver.
+    An id that repeats counts once, with its largest label and its smallest text.
     Without any toxic row nothing is known to be toxic, and every score is near 0.
     """
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()) \
         .groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("int")).alias("label")) \
         .orderBy(F.xxhash64("id"), "id").limit(max_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text")).toPandas() \
-        .sort_values(["id", "text"], ignore_index=True)
-    toxic = sample["label"].to_numpy(dtype=float)
-    if not toxic.any():
+    sample = stage(texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+                   .withColumn("half", F.pmod(F.hash("id"), F.lit(2))), "labelled-texts")
+    counts = stage(sample.select("text", "half", "label")
+                   .mapInPandas(_count_beginnings, "stem string, half int, label int, uses long, before long")
+                   .groupBy("stem", "half", "label").agg(F.sum("uses").alias("uses"), F.bit_or("before").alias("before")),
+                   "word-beginnings")
+    # Half the rows give half the evidence.
+    by_half = [learn_terms(counts.where(F.col("half") == other), least_evidence=15.0) for other in (1, 0)]
+
+    @F.pandas_udf("array<double>")
+    def judged(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        lexicons = [Lexicon(terms) for terms in by_half]
+        for texts, halves in batches:
+            yield pd.Series([text_features(text, lexicons[half]) for text, half in zip(texts, halves)])
+
+    rows = sorted((r.label, *r.features) for r in sample.select("label", judged("text", "half").alias("features")).collect())
+    if not any(row[0] for row in rows):
         return ToxicityModel([], np.array([-30.0, 0, 0, 0, 0, 0]))
-    first = np.arange(len(sample)) % 2 == 0 if len(sample) >= 2_000 else np.ones(len(sample), dtype=bool)
-    terms = learn_terms(sample["text"][first].tolist(), toxic[first])
-    lexicon = Lexicon(terms)
-    rest = ~first if not first.all() else first
-    rows = np.array([[1.0, *text_features(text, lexicon)] for text in sample["text"][rest]]).reshape(-1, 6)
-    return ToxicityModel(terms, _fit_weights(rows, toxic[rest]))
+    toxic, features = np.array(rows)[:, 0], np.array(rows)[:, 1:]
+    terms = [term for term in learn_terms(counts) if all(_related(term, half) for half in by_half)]
+    return ToxicityModel(terms, _fit_weights(np.column_stack([np.ones(len(rows)), features]), toxic))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
