@@ -21,8 +21,36 @@ NOTICES = {
            "terms of the GNU General Public License",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, "
            "are permitted provided that the following conditions are met",
+    "lgpl": "This library is free software: you can redistribute it and/or modify it under the "
+            "terms of the GNU Lesser General Public License",
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the "
+            "terms of the GNU Affero General Public License",
+    "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose "
+           "with or without fee is hereby granted",
+    "cc0": "To the extent possible under law, the author has waived all copyright and related or "
+           "neighboring rights to this work",
     "cc-by": "This work is licensed under a Creative Commons Attribution International License",
+    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike International License",
+    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial International License",
+    "cc-by-nd": "This work is licensed under a Creative Commons Attribution-NoDerivatives International License",
+    "cc-by-nc-sa": "This work is licensed under a Creative Commons "
+                   "Attribution-NonCommercial-ShareAlike International License",
+    "cc-by-nc-nd": "This work is licensed under a Creative Commons "
+                   "Attribution-NonCommercial-NoDerivatives International License",
 }
+# The words that tell a notice from a more general one, which it otherwise repeats.
+MARKS = {
+    "lgpl": {"lesser"},
+    "agpl": {"affero"},
+    "cc-by-sa": {"sharealike"},
+    "cc-by-nc": {"noncommercial"},
+    "cc-by-nd": {"noderivatives"},
+    "cc-by-nc-sa": {"noncommercial", "sharealike"},
+    "cc-by-nc-nd": {"noncommercial", "noderivatives"},
+}
+GENERAL = {"lgpl": ["gpl"], "agpl": ["gpl"], "cc-by-sa": ["cc-by"], "cc-by-nc": ["cc-by"], "cc-by-nd": ["cc-by"],
+           "cc-by-nc-sa": ["cc-by", "cc-by-nc", "cc-by-sa"], "cc-by-nc-nd": ["cc-by", "cc-by-nc", "cc-by-nd"]}
 # Short phrases that name a license; they count only where their words stand in a row.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -94,7 +122,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The license evidence of each document that has any.
 
-    A notice counts where a block contains ``threshold`` of its words. A phrase must be
+    A notice counts where a block contains ``threshold`` of its words and all of its :data:`MARKS`.
+    Of notices in the same or the next block, one that is more general than another does not count,
+    so a notice of the Affero license is not one of the GPL too. A phrase must be
     contained in full, and then stand in a row; ``places`` lists ``(place, label)`` for each
     such spot, by its first word. Returns ``(id, text_hash, places, labels, score)``, one row
     per distinct id and text; ``score`` is the best containment.
@@ -109,6 +139,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES,
         name = F.when(is_own, F.array(*map(F.lit, _split(phrase)))).otherwise(name)
         label = F.when(is_own, F.lit(own)).otherwise(label)
     found = found.withColumn("phrase", name).withColumn("label", label)
+    for marked, words in MARKS.items():
+        lacks = F.size(F.array_except(F.array(*map(F.lit, sorted(words))), "words")) > 0
+        found = found.where(~((F.col("template") == f"notice:{marked}") & lacks))
     # A block owns the places of its first words; the words behind them belong to the next.
     owned = F.sequence(F.lit(0), F.least(F.size("words"), F.lit(BLOCK_WORDS)) - 1)
     here = F.filter(owned, lambda i: F.slice("words", i + 1, F.size("phrase")) == F.col("phrase"))
@@ -116,7 +149,12 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES,
         here, lambda i: F.struct((F.col("start") + i).alias("place"), F.col("label").alias("label"))))
     found = found.withColumn("places", places) \
         .where(F.col("phrase").isNull() | (F.size("places") > 0))
-    return found.groupBy("id", "text_hash").agg(
+    seen = found.groupBy("id", "text_hash").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"),
-        F.array_sort(F.collect_set("label")).alias("labels"),
+        F.collect_set(F.when(F.col("phrase").isNull(), F.struct("start", "label"))).alias("notices"),
         F.max("containment").alias("score"))
+    narrower = [f"{special}>{general}" for special, generals in GENERAL.items() for general in generals]
+    kept = F.filter("notices", lambda n: ~F.exists("notices", lambda m: (
+        (m["start"] - n["start"]).isin(0, BLOCK_WORDS) & F.concat_ws(">", m["label"], n["label"]).isin(narrower))))
+    labels = F.concat(F.transform(kept, lambda n: n["label"]), F.transform("places", lambda p: p["label"]))
+    return seen.select("id", "text_hash", "places", F.array_sort(F.array_distinct(labels)).alias("labels"), "score")
