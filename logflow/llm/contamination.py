@@ -37,9 +37,10 @@ def rarest_terms(phrases: DataFrame, docs: DataFrame) -> DataFrame:
     """
     terms = phrases.select("phrase", F.posexplode("phrase").alias("offset", "term")).distinct()
     vocabulary = terms.select("term").distinct()
-    counts = docs.select(F.explode(split_words(F.col("text"))).alias("term")) \
-        .join(_small(vocabulary), "term").groupBy("term").count()
-    return terms.join(counts, "term", "left") \
+    counts = stage(docs.select(F.explode(split_words(F.col("text"))).alias("term"))
+                   .join(_small(vocabulary), "term").groupBy("term").count(), "term-counts")
+    # A common word stands in many phrases. Broadcast counts leave them where they are.
+    return terms.join(_small(counts), "term", "left") \
         .groupBy("phrase").agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "term", "offset")).alias("least")) \
         .select("phrase", "least.term", "least.offset")
 
