@@ -173,38 +173,33 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "text_hash", *SPANS])
 
 
-def score_proposals(spans: DataFrame, max_rows: int = 20_000, most_false: float = 0.01,
-                    least_score: float = 0.9) -> DataFrame | None:
+def score_proposals(spans: DataFrame, most_false: float = 0.01, least_score: float = 0.9) -> DataFrame | None:
     """``(id, text_hash, kind, start, end, score)`` of the proposals that are likely personal data.
 
-    Boosted trees learn from about ``max_rows`` spans: disguised copies of known spans against
-    proposals. Three quarters of them are fitted. The rest sets each kind's threshold: the score that
-    only the best ``most_false`` of the proposals reach, ``least_score`` at least. None where there is nothing to tell apart.
+    Boosted trees learn to tell disguised copies of known spans from proposals. Every span counts, and both
+    sides weigh the same. Spans that are described alike go to the trees as one row with their number.
+    A proposal is likely if its score is ``least_score`` at least and among the best ``most_false`` of all
+    proposals of its kind. None where there is nothing to tell apart.
     """
-    described = spans.where(F.col("features").isNotNull()) \
-        .withColumn("label", F.col("known").cast("double")).withColumn("vector", array_to_vector("features"))
-    sizes = {r.known: r["count"] for r in described.groupBy("known").count().collect()}
+    described = spans.where(F.col("features").isNotNull())
+    alike = stage(described.groupBy("known", "kind", "features").agg(F.count("*").alias("n")), "described-spans")
+    sizes = {r.known: r.n for r in alike.groupBy("known").agg(F.sum("n").alias("n")).collect()}
     if len(sizes) < 2:
         return None
-    dice = F.pmod(F.xxhash64("id", "text_hash", "start", "end", "features"), F.lit(1_000_000))
-    share = F.when(F.col("known"), max_rows / 2 / sizes[True]).otherwise(max_rows / 2 / sizes[False])
-    sample = stage(described.withColumn("dice", dice).where(F.col("dice") < 1_000_000 * share), "labelled-spans")
-    fitted = sample.where(F.col("dice") % 4 > 0)
-    if fitted.select("known").distinct().count() < 2:
-        return None
-    model = GBTClassifier(featuresCol="vector", maxIter=15, maxDepth=4, stepSize=0.3, seed=7).fit(fitted)
+    side = F.when(F.col("known"), sizes[True]).otherwise(sizes[False])
+    labelled = alike.select(F.col("known").cast("double").alias("label"), array_to_vector("features").alias("vector"),
+                            (F.col("n") * (sum(sizes.values()) / 2) / side).alias("weight"))
+    model = GBTClassifier(featuresCol="vector", weightCol="weight", maxIter=15, maxDepth=4, stepSize=0.3, seed=7).fit(labelled)
 
     def scored(rows: DataFrame) -> DataFrame:
-        return model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+        return model.transform(rows.where(~F.col("known")).withColumn("vector", array_to_vector("features"))) \
+            .withColumn("score", vector_to_array("probability")[1])
 
-    passed = F.percentile_approx("score", 1 - most_false, 10_000)
-    limits = {r.kind: r.limit for r in scored(sample.where(~F.col("known") & (F.col("dice") % 4 == 0)))
-              .groupBy("kind").agg(passed.alias("limit")).collect()}
+    limits = scored(alike).groupBy("kind").agg(F.percentile("score", F.lit(1 - most_false), F.col("n")).alias("limit")).collect()
     limit = F.lit(least_score)
-    for kind, value in limits.items():
-        limit = F.when(F.col("kind") == kind, max(least_score, value)).otherwise(limit)
-    return scored(described.where(~F.col("known"))).where(F.col("score") >= limit) \
-        .select("id", "text_hash", "kind", "start", "end", "score")
+    for r in limits:
+        limit = F.when(F.col("kind") == r.kind, max(least_score, r.limit)).otherwise(limit)
+    return scored(described).where(F.col("score") >= limit).select("id", "text_hash", "kind", "start", "end", "score")
 
 
 def _apart(spans: Column) -> Column:

@@ -3,11 +3,13 @@
 import random
 import re
 from collections import Counter
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from logflow.llm import queries
-from logflow.llm.personal_data import KNOWN, find_known, find_personal_data
+from logflow.llm.personal_data import KNOWN, find_known, find_personal_data, score_proposals
 from tests.llm.brute_force import sha
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -82,3 +84,13 @@ def test_nothing_to_learn_from(spark):
     assert sorted((r.id or 0, [tuple(s) for s in r.spans]) for r in find_personal_data(table).collect()) == \
         [(0, [(0, 1, 7, "email")]), (1, [(0, 1, 7, "email")])]
     assert find_personal_data(table.limit(0)).count() == 0
+
+
+def test_every_span_is_learned_from(spark):
+    # Made-up descriptions. Very few disguised spans look like the one proposal to be found; the others differ in both features.
+    rare, usual, other = "array(0D, 1D)", "array(1D, 1D)", "array(0D, 0D)"
+    groups = [(True, usual, 450_000), (True, rare, 20), (False, other, 600_000), (False, rare, 1)]
+    parts = [spark.range(n).selectExpr("id", f"{at}L text_hash", f"{known} known", "'number' kind", "0 start", "9 end", f"{features} features")
+             for at, (known, features, n) in enumerate(groups)]
+    found = score_proposals(reduce(DataFrame.unionByName, parts))
+    assert [(r.id, r.text_hash) for r in found.collect()] == [(0, 3)]
