@@ -1,32 +1,29 @@
 """Calls without an answer in time, reported while the gateway log streams in.
 
 Two queries work together. The first reads the log, notes requests and answers, and stamps each with the log
-time at which it was read: the latest timestamp of any line so far. The second keeps every call in its
-state with a timer on that log time. Since each row carries its own log time, results do
-not depend on how the log is cut into batches.
+time at which it was read: the latest timestamp of any line so far. The second keeps the first request and the
+first answer of every id in its state, and a table of the calls still waiting. Since each row
+carries its own log time, results do not depend on how the log is cut into batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logflow.functions.times import milliseconds_between
 from logflow.operators import messages as M
 from logflow.operators.carry import with_running_max
 from logflow.plans.calls import logged_at, requests_and_answers
-from logflow.tables import LOG_LINES_SCHEMA, dropping_staged, has_data, move_folder, stage
+from logflow.tables import LOG_LINES_SCHEMA, dropping_staged, has_data, move_folder, read_parquet_or_empty, stage
 
 WAIT_MS = 5 * 60_000
 EPOCH = "1970-01-01"
 CALLS = "message_id string, line_id bigint, answers boolean, method string, at_ms bigint, clock timestamp"
 REPORTED = "message_id string, line_id bigint, at_ms bigint, method string"
-OPEN, CLOSED = 0, 1
 
 
 def _ms(timestamp) -> F.Column:
@@ -64,40 +61,33 @@ def _note_calls(state_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _watch(wait_ms: int):
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Keep a call until it is answered or overdue. An id that is settled stays so."""
-        def settled(call: tuple | None) -> Iterator[pd.DataFrame]:
-            state.update((CLOSED, None, None, None))
-            if call:
-                yield pd.DataFrame([(key[0], *call)], columns=["message_id", "line_id", "at_ms", "method"])
+def _report_overdue(state_dir: str, wait_ms: int) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds the calls that became overdue to ``<state_dir>/overdue``.
 
-        if key[0] is None:  # rows that only tell the log time
-            return
-        status, *call = state.get if state.exists else (OPEN, None, None, None)
-        if state.hasTimedOut:
-            yield from settled(call)
-            return
-        answer = None
-        for part in parts:
-            for line, answers, method, at, clock in zip(part["line_id"], part["answers"], part["method"],
-                                                        part["at_ms"], part["clock_ms"]):
-                if answers and (answer is None or line < answer[0]):
-                    answer = line, clock
-                elif not answers and (call[0] is None or line < call[0]):
-                    call = [int(line), int(at), method]
-        if status == CLOSED:
-            return
-        if answer:
-            late = call[0] is not None and call[0] < answer[0] and answer[1] > call[1] + wait_ms
-            yield from settled(call if late else None)
-        elif call[1] + wait_ms <= state.getCurrentWatermarkMs():
-            yield from settled(call)
-        else:
-            state.update((OPEN, *call))
-            state.setTimeoutTimestamp(call[1] + wait_ms - 1)
+    A batch holds the first request and answer of each id that it touched. Calls without an answer wait in
+    ``<state_dir>/waiting``, where the next batch finds them, so ids that are settled are not looked at again.
+    """
+    overdue, waiting = f"{state_dir}/overdue", f"{state_dir}/waiting"
 
-    return update
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with dropping_staged(spark):
+            touched = stage(batch, "touched-calls")
+            reached = touched.agg(F.max("clock_ms")).first()[0]
+            before = read_parquet_or_empty(spark, f"{waiting}/batch_id={batch_id - 1}", REPORTED)
+            calls = touched.where(F.col("call").isNotNull()).select(M.MESSAGE_ID, "call.*", "answer") \
+                .unionByName(before.join(touched, M.MESSAGE_ID, "left_anti"), allowMissingColumns=True)
+            limit, answered = F.col("at_ms") + wait_ms, F.col("answer").isNotNull()
+            late = F.when(answered, (F.col("line_id") < F.col("answer.line_id")) & (F.col("answer.clock_ms") > limit)) \
+                .otherwise(F.lit(reached) > limit)
+            judged = stage(calls.select(M.MESSAGE_ID, "line_id", "at_ms", M.METHOD, late.alias("late"), answered.alias("answered"))
+                           .where(F.col("late") | ~F.col("answered")), "judged-calls")
+            judged.where(~F.col("late")).drop("late", "answered").write.mode("overwrite").parquet(f"{waiting}/batch_id={batch_id}")
+            known = read_parquet_or_empty(spark, overdue, "message_id string, batch_id bigint").where(F.col("batch_id") < batch_id)
+            judged.where("late").drop("late", "answered").join(known, M.MESSAGE_ID, "left_anti") \
+                .write.mode("overwrite").parquet(f"{overdue}/batch_id={batch_id}")
+
+    return write
 
 
 def start_noting_calls(spark: SparkSession, source_dir: str, state_dir: str, max_files_per_trigger: int = 1,
@@ -111,14 +101,14 @@ def start_noting_calls(spark: SparkSession, source_dir: str, state_dir: str, max
 def start_watching_calls(spark: SparkSession, state_dir: str, wait_ms: int = WAIT_MS,
                          available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """Append each overdue call to ``<state_dir>/overdue`` once log time has passed its limit."""
-    # A row as new as the log time reached is not late, hence the millisecond.
     calls = spark.readStream.schema(CALLS).option("recursiveFileLookup", True).parquet(f"{state_dir}/calls") \
-        .withWatermark("clock", "1 millisecond").withColumn("clock_ms", F.unix_millis("clock"))
-    overdue = calls.groupBy(M.MESSAGE_ID).applyInPandasWithState(
-        _watch(wait_ms), REPORTED, "status int, line_id bigint, at_ms bigint, method string", "append",
-        GroupStateTimeout.EventTimeTimeout)
-    writer = overdue.writeStream.format("parquet").outputMode("append").option("path", f"{state_dir}/overdue") \
-        .option("checkpointLocation", f"{state_dir}/overdue-checkpoint")
+        .withColumn("clock_ms", F.unix_millis("clock"))
+    answers = F.col("answers")
+    first = calls.groupBy(M.MESSAGE_ID).agg(
+        F.min(F.when(~answers, F.struct("line_id", "at_ms", M.METHOD))).alias("call"),
+        F.min(F.when(answers, F.struct("line_id", "clock_ms"))).alias("answer"), F.max("clock_ms").alias("clock_ms"))
+    writer = first.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/overdue-checkpoint") \
+        .foreachBatch(_report_overdue(state_dir, wait_ms))
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
 

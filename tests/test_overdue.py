@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from logflow.streaming.overdue import run_overdue_calls
+from logflow.streaming.overdue import run_overdue_calls, start_noting_calls, start_watching_calls
 
 START = datetime(2026, 3, 2, 10)
 
@@ -53,3 +53,18 @@ def test_every_late_call_is_reported_once(spark, scratch, seed, cuts):
         assert len({r.message_id for r in found}) == len(found)
         assert {tuple(r) for r in found} == overdue(lines[:end])
         start = end
+
+
+def test_only_waiting_calls_are_looked_at_again(spark, scratch):
+    # Made-up calls: one is late, one is answered and one still has time.
+    log = [(1, '10:00:00,000 {"payload":{"id":"late","method":"m","params":{}}}'),
+           (2, '10:06:00,000 {"payload":{"id":"done","method":"m","params":{}}}'),
+           (3, '10:06:01,000 {"payload":{"id":"done","result":1}}'), (4, '10:06:02,000 {"payload":{"id":"new","method":"m","params":{}}}')]
+    spark.createDataFrame([(i, f"2026-03-02 {line}") for i, line in log], "line_id bigint, line string") \
+        .coalesce(1).write.parquet(f"{scratch}/log")
+    start_noting_calls(spark, f"{scratch}/log", f"{scratch}/state").awaitTermination()
+    query = start_watching_calls(spark, f"{scratch}/state")
+    query.awaitTermination()
+    assert [o.operatorName for o in query.lastProgress.stateOperators] == ["stateStoreSave"]
+    assert [r.message_id for r in spark.read.parquet(f"{scratch}/state/waiting/batch_id=0").collect()] == ["new"]
+    assert [r.message_id for r in spark.read.parquet(f"{scratch}/state/overdue").collect()] == ["late"]
