@@ -23,7 +23,7 @@ from logflow.operators import messages as M
 from logflow.operators import weather as W
 from logflow.plans import log_jobs as J
 from logflow.sinks.binary import filesystem_for, read_binary_files, write_binary_files
-from logflow.tables import dropping_staged, has_data, read_parquet_or_empty, stage
+from logflow.tables import dropping_staged, has_data, read_parquet_or_empty, spread, stage
 
 
 DIGEST = "digest"
@@ -65,8 +65,8 @@ def batch_keys(batches_dir: str) -> list[str]:
 
 
 def read_batch(spark: SparkSession, batches_dir: str, key: str) -> DataFrame:
-    """One batch as delivered; its files already split the work."""
-    return spark.read.parquet(f"{batches_dir}/batch={key}")
+    """One batch, spread evenly over the cores when it arrives in fewer pieces."""
+    return spread(spark.read.parquet(f"{batches_dir}/batch={key}"))
 
 
 def not_stored(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:

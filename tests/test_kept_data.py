@@ -100,3 +100,10 @@ def test_batches_share_messages_and_images(spark, scratch):
     counts = incremental.message_id_counts_upsert(spark, f"{scratch}/in", f"{scratch}/c").collect()
     assert {(r.message_id, r.n) for r in counts} == {("a", 2), (None, 1)}
     assert [r.n_bytes for r in incremental.image_export_incremental(spark, f"{scratch}/in", f"{scratch}/i").collect()] == [2]
+
+
+def test_batch_in_one_file_is_spread_over_all_cores(spark, scratch):
+    lines(spark, *map(str, range(100))).coalesce(1).write.parquet(f"{scratch}/in/batch=1")
+    batch = incremental.read_batch(spark, f"{scratch}/in", "1")
+    assert batch.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
+    assert sorted(int(r.line) for r in batch.collect()) == list(range(100))

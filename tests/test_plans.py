@@ -1,5 +1,6 @@
 """Physical plans: one parse per line, one Python node, partial aggregation, broadcasts."""
 
+from logflow.functions.base64_bytes import decode_lenient_base64
 from logflow.operators import messages as M
 from logflow.queries import logs, weather
 
@@ -38,3 +39,10 @@ def test_counts_shuffle_digests_not_texts(spark, data_dir):
         plan = _plan(report(spark, f"{data_dir}/sf0.01"))
         shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
         assert shuffled and not any("hashpartitioning(message#" in line or ", message#" in line for line in shuffled)
+
+
+def test_base64_text_is_cleaned_once(spark):
+    texts = spark.createDataFrame([("_9j-QQ==",), ("/9j\n+QQ",), ("aGkx",), ("aGkxb",), ("",), (None,)], "text string")
+    decoded = texts.select(decode_lenient_base64(texts.text).alias("content"))
+    assert _plan(decoded).count("regexp_replace(") == 1
+    assert [r.content for r in decoded.collect()] == [b"\xff\xd8\xfeA", b"\xff\xd8\xfeA", b"hi1", b"hi1", b"", None]
